@@ -46,7 +46,11 @@ def flatten_parsed(parsed: DataFrame, exact_times: bool = False, keep: tuple[str
         cols.append(c.alias(name))
     extra = [F.col(k) for k in keep]
     if raw:
-        extra += [leaf("r", "Arrival_Time").alias("arrival_ms"), leaf("r", "Creation_Time").alias("creation_ns")]
+        extra += [
+            leaf("r", "Arrival_Time").alias("arrival_ms"),
+            leaf("r", "Creation_Time").alias("creation_ns"),
+            leaf("r", "geolocation").isNotNull().alias("has_geo"),
+        ]
     return parsed.select(*cols, *extra)
 
 
@@ -89,3 +93,8 @@ def distinct_rows(flat: DataFrame) -> DataFrame:
 def warehouse_readings(flat: DataFrame) -> DataFrame:
     """The warehouse's readings: its distinct rows that carry an id."""
     return distinct_rows(flat.where(F.col("id").isNotNull()))
+
+
+def created_instant(df: DataFrame, name: str = "created") -> DataFrame:
+    """Add the exact creation instant (nanoseconds integer-divided by 1000)."""
+    return df.withColumn(name, codec.nanos_exact("creation_ns"))
