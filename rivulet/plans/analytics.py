@@ -153,3 +153,120 @@ def decode_hub_bodies_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     from rivulet.functions.codec import decode_body
 
     return _messages(spark, folder).select(decode_body("body").alias("body"))
+
+
+# Reports over the landed lines.
+
+def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from rivulet.operators import lines
+
+    configure(spark)
+    return lines.file_ingest_audit(T.load(spark, folder, T.ACTIVITY_LINES))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from rivulet.operators import lines
+
+    configure(spark)
+    return lines.quarantine_lines(T.load(spark, folder, T.ACTIVITY_LINES))
+
+
+# Reading the log from a position.
+
+def hub_to_flat_exact_times(spark: SparkSession, folder: str) -> DataFrame:
+    from rivulet.operators.readings import flatten_messages
+
+    return flatten_messages(_messages(spark, folder), exact_times=True)
+
+
+def median_positions(messages: DataFrame, kind: str) -> dict[int, int]:
+    """Lower median of ``kind`` per partition (one small row per partition)."""
+    from pyspark.sql import functions as F
+
+    rows = messages.groupBy("partition").agg(
+        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {kind})").alias("s")
+    ).collect()
+    return {int(r.partition): int(r.s) for r in rows}
+
+
+def read_hub_from_position(spark: SparkSession, folder: str, kind: str = "offset", inclusive: bool = True) -> DataFrame:
+    """The log from each partition's lower-median position of ``kind``."""
+    from rivulet.sources.eventlog import StartPosition, read_log
+
+    msgs = _messages(spark, folder)
+    start = StartPosition(kind=kind, per_partition=median_positions(msgs, kind), default=None, inclusive=inclusive)
+    return read_log(spark, T.path_of(folder, T.HUB_MESSAGES), start).select(
+        "partition", "offset", "sequence_number", "enqueued_time", "body"
+    )
+
+
+def read_hub_from_time(spark: SparkSession, folder: str, instant: str = "2024-03-11T00:00:00Z", inclusive: bool = True) -> DataFrame:
+    """The log from an enqueue instant, across all partitions."""
+    from rivulet.sources.eventlog import StartPosition, read_log
+
+    configure(spark)
+    start = StartPosition.at_time(instant, inclusive=inclusive)
+    return read_log(spark, T.path_of(folder, T.HUB_MESSAGES), start).select(
+        "partition", "offset", "sequence_number", "enqueued_time", "body"
+    )
+
+
+# Activity models.
+
+def _fit_reading_model(spark: SparkSession, folder: str):
+    import os
+
+    from pyspark.sql import functions as F
+    from pyspark.storagelevel import StorageLevel
+
+    from rivulet import run_dir
+    from rivulet.operators import classify
+
+    feats = classify.reading_features(_readings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = feats.where(F.col("gt").isNotNull() & ~classify.held_out_reading(F.col("id")))
+    model = classify.train(train_rows, classify.READING_FEATURES)
+    path = os.path.join(run_dir(spark, "activity_model"), "model")
+    model.write().save(path)
+    return feats, model, path
+
+
+def activity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on labelled readings whose id does not end in f; predict those that do."""
+    from pyspark.sql import functions as F
+
+    from rivulet.operators import classify
+
+    feats, model, _ = _fit_reading_model(spark, folder)
+    held = feats.where(F.col("gt").isNotNull() & classify.held_out_reading(F.col("id")))
+    return classify.predict(model, held).select("id", "predicted_gt")
+
+
+def label_unlabeled_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the saved activity model to readings that arrived without a label."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from rivulet.operators import classify
+
+    feats, _, path = _fit_reading_model(spark, folder)
+    model = PipelineModel.load(path)
+    return classify.predict(model, feats.where(F.col("gt").isNull())).select("id", "Device", "predicted_gt")
+
+
+def window_activity_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify two-second device windows; train on devices not ending in 0, 1 or 2."""
+    import os
+
+    from pyspark.sql import functions as F
+    from pyspark.storagelevel import StorageLevel
+
+    from rivulet import run_dir
+    from rivulet.operators import classify
+
+    wins = classify.window_features(_readings(spark, folder)).where(F.col("gt").isNotNull())
+    wins = wins.persist(StorageLevel.MEMORY_AND_DISK)
+    names = classify.window_feature_names(wins)
+    model = classify.train(wins.where(~classify.held_out_device(F.col("Device"))), names)
+    model.write().save(os.path.join(run_dir(spark, "window_activity_model"), "model"))
+    held = wins.where(classify.held_out_device(F.col("Device")))
+    return classify.predict(model, held).select("Device", "window_start", "predicted_gt")
