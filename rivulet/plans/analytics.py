@@ -270,3 +270,20 @@ def window_activity_classifier(spark: SparkSession, folder: str) -> DataFrame:
     model.write().save(os.path.join(run_dir(spark, "window_activity_model"), "model"))
     held = wins.where(classify.held_out_device(F.col("Device")))
     return classify.predict(model, held).select("Device", "window_start", "predicted_gt")
+
+
+def export_flat_to_warehouse(spark: SparkSession, folder: str, appends: int = 2) -> DataFrame:
+    """Append the stored flat table to a new warehouse table ``appends`` times; read it back."""
+    import os
+
+    from rivulet import run_dir
+    from rivulet.functions.schemas import FLAT_COLUMNS
+    from rivulet.plans import export
+
+    configure(spark)
+    where = run_dir(spark, "export_flat_to_warehouse")
+    table = "wh_" + os.path.basename(where).replace("-", "_")
+    source = T.load(spark, folder, T.FLAT_READINGS)
+    for _ in range(appends):
+        export.append_to_warehouse(source, table, location=os.path.join(where, "warehouse"))
+    return export.read_warehouse(spark, table).select(*FLAT_COLUMNS)
