@@ -148,3 +148,31 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
 def good_messages(messages: DataFrame) -> DataFrame:
     """Messages that pass every check."""
     return messages.where(bad_message_reason("body").isNull())
+
+
+# Reference SQL (DuckDB dialect) over the log registered as ``hub_messages``.
+PARTITION_KEY_SKEW_SQL = """
+SELECT partition_key, count(*) AS messages,
+       count(*) / (SELECT count(*) FROM hub_messages) AS share,
+       count(DISTINCT "partition") AS partitions
+FROM hub_messages GROUP BY partition_key
+"""
+
+PARTITION_THROUGHPUT_HOURLY_SQL = """
+SELECT "partition", date_trunc('hour', enqueued_time) AS hour, count(*) AS messages,
+       sum(octet_length(body)) AS bytes, max(octet_length(body)) AS max_bytes,
+       count(DISTINCT partition_key) AS keys
+FROM hub_messages GROUP BY 1, 2
+"""
+
+OFFSET_SEQUENCE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT "partition", sequence_number FROM hub_messages WHERE sequence_number IS NOT NULL),
+p AS (SELECT "partition", sequence_number AS b,
+             lag(sequence_number) OVER (PARTITION BY "partition" ORDER BY sequence_number) AS a FROM s)
+SELECT "partition", a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing FROM p WHERE b > a + 1
+"""
+
+READ_HUB_FROM_TIME_SQL = """
+SELECT "partition", "offset", sequence_number, enqueued_time, body FROM hub_messages
+WHERE enqueued_time >= TIMESTAMPTZ '2024-03-11 00:00:00+00'
+"""
