@@ -77,3 +77,14 @@ def batch_progress(query: StreamingQuery) -> list[dict]:
             }
         )
     return out
+
+
+def start_continuous(stream, query_name: str, checkpoint: str, interval: str = "1 second", fmt: str = "memory"):
+    """Low-latency continuous-mode copy of a stream, checkpointing every ``interval``.
+
+    Continuous processing supports map-like plans only (projections and
+    filters) and sources that can be read continuously (Kafka, ``rate``); a
+    file source is refused by Spark when the query starts.
+    """
+    w = stream.writeStream.format(fmt).queryName(query_name).option("checkpointLocation", checkpoint)
+    return w.trigger(continuous=interval).start()
