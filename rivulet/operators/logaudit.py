@@ -150,6 +150,33 @@ def good_messages(messages: DataFrame) -> DataFrame:
     return messages.where(bad_message_reason("body").isNull())
 
 
+def start_quarantine(spark, messages: DataFrame, folder: str, name: str):
+    """Split a message stream into two checkpointed tables under ``folder``.
+
+    ``good``: flat readings of the messages that pass every check;
+    ``quarantine``: the others with their reason.  Two independent narrow
+    queries on the same source, each with its own checkpoint, so neither
+    caches or re-reads the other's input.
+    """
+    import os
+
+    from rivulet.streaming.sinks import start_file_sink
+
+    good = start_file_sink(
+        flatten_messages(good_messages(messages)),
+        os.path.join(folder, "good"),
+        os.path.join(folder, "good_cp"),
+        query_name=f"{name}_good",
+    )
+    bad = start_file_sink(
+        quarantine_messages(messages),
+        os.path.join(folder, "quarantine"),
+        os.path.join(folder, "quarantine_cp"),
+        query_name=f"{name}_quarantine",
+    )
+    return good, bad
+
+
 # Reference SQL (DuckDB dialect) over the log registered as ``hub_messages``.
 PARTITION_KEY_SKEW_SQL = """
 SELECT partition_key, count(*) AS messages,

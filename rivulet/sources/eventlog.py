@@ -125,17 +125,21 @@ def stream_log(
     return _apply_start(reader.parquet(path), start)
 
 
-def write_log(messages: DataFrame, path: str, max_messages_per_file: int, mode: str = "append") -> None:
+def write_log(
+    messages: DataFrame, path: str, max_messages_per_file: int, mode: str = "append", segments: int | None = None
+) -> None:
     """Append messages (with their positions) to a log folder in capped segments.
 
-    Rows are range-partitioned on ``(partition, offset)`` so that a hot log
-    partition is split over several writers, and each segment holds at most
-    ``max_messages_per_file`` messages in offset order.
+    Rows are range-partitioned on ``(partition, offset)`` (into ``segments``
+    ranges when given, about one per cap's worth of messages) so that a hot
+    log partition is split over several writers, and each segment file holds
+    at most ``max_messages_per_file`` messages in offset order.
     """
     cols = [f.name for f in LOG_SCHEMA.fields]
+    ranged = messages.select(*cols)
+    ranged = ranged.repartitionByRange(segments, "partition", "offset") if segments else ranged.repartitionByRange("partition", "offset")
     (
-        messages.select(*cols)
-        .repartitionByRange("partition", "offset")
+        ranged
         .sortWithinPartitions("partition", "offset")
         .write.mode(mode)
         .option("maxRecordsPerFile", int(max_messages_per_file))
