@@ -129,21 +129,24 @@ def window_feature_names(df: DataFrame) -> list[str]:
 
 
 def train(labelled: DataFrame, features: Sequence[str], seed: int = 7, trees: int = 60, depth: int = 12) -> PipelineModel:
-    """Fit label indexing + feature assembly + random forest; returns the pipeline model."""
-    indexer = StringIndexer(inputCol="gt", outputCol="label", handleInvalid="skip")
+    """Fit a random forest on ``features`` to predict ``gt``.
+
+    The returned pipeline (assemble features, forest, index back to label
+    names) does not need ``gt`` to predict, so it applies to unlabelled rows.
+    """
+    indexer = StringIndexer(inputCol="gt", outputCol="label", handleInvalid="skip").fit(labelled)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
         labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.8
     )
-    model = Pipeline(stages=[indexer, assembler, forest]).fit(labelled)
-    labels = model.stages[0].labels
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_gt", labels=labels)
-    return PipelineModel(stages=[*model.stages, to_label])
+    fitted = Pipeline(stages=[assembler, forest]).fit(indexer.transform(labelled))
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_gt", labels=indexer.labels)
+    return PipelineModel(stages=[*fitted.stages, to_label])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Predicted activity for each row (the ``gt`` column is not used)."""
-    return model.transform(rows.drop("label"))
+    return model.transform(rows)
 
 
 def held_out_reading(id_col: Column) -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -40,8 +38,8 @@ def kmeans_points(wh: DataFrame) -> DataFrame:
     return wh.where(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()).select("id", "x", "y", "z")
 
 
-def _assign(points: DataFrame, centres: list[tuple[float, float, float]]) -> DataFrame:
-    """Nearest centre per point (ties to the lower number), as a column expression.
+def _nearest(centres: list[tuple[float, float, float]]):
+    """Nearest centre (ties to the lower number) as a column expression.
 
     The k centres are literals in the plan, so assignment is a narrow,
     code-generated projection: no join, no broadcast that grows with data.
@@ -51,38 +49,49 @@ def _assign(points: DataFrame, centres: list[tuple[float, float, float]]) -> Dat
         d = (F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 + (F.col("z") - cz) ** 2
         cand = F.struct(d.alias("d"), F.lit(i).alias("c"))
         best = cand if best is None else F.least(best, cand)
-    return points.withColumn("cluster", best.getField("c"))
+    return best.getField("c")
 
 
 def kmeans(points: DataFrame, k: int = 7, max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means seeded with the points of the ``k`` smallest ids.
 
-    Each round is one aggregation job over the (persisted) points; only the
-    k centres return to the driver.  The loop stops once a round leaves every
-    centre where it was, which means no assignment changed, or after
-    ``max_rounds`` rounds.  A centre without points stays where it is.
+    Each round is one aggregation job over the (persisted) points that
+    assigns every point, counts the points whose assignment differs from the
+    previous round's (both centre sets are literals in the same projection),
+    and averages each cluster; only k rows return to the driver.  The loop
+    stops when no assignment changed, or after ``max_rounds`` rounds.  A
+    centre without points stays where it is.
     """
     spark = points.sparkSession
     pts = points.persist(StorageLevel.MEMORY_AND_DISK)
     seeds = pts.orderBy("id").limit(k).select("x", "y", "z").collect()
     centres = [(float(r.x), float(r.y), float(r.z)) for r in seeds]
+    previous = None
     sizes = [0] * len(centres)
     try:
         for _ in range(max_rounds):
+            assigned = pts.withColumn("cluster", _nearest(centres))
+            changed = (F.col("cluster") != _nearest(previous)).cast("long") if previous else F.lit(1).cast("long")
             stats = (
-                _assign(pts, centres)
-                .groupBy("cluster")
-                .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.avg("z").alias("z"), F.count(F.lit(1)).alias("n"))
+                assigned.groupBy("cluster")
+                .agg(
+                    F.avg("x").alias("x"),
+                    F.avg("y").alias("y"),
+                    F.avg("z").alias("z"),
+                    F.count(F.lit(1)).alias("n"),
+                    F.sum(changed).alias("changed"),
+                )
                 .collect()
             )
             new = list(centres)
             sizes = [0] * len(centres)
+            moved = 0
             for r in stats:
                 new[r.cluster] = (float(r.x), float(r.y), float(r.z))
                 sizes[r.cluster] = int(r.n)
-            moved = any(not all(math.isclose(a, b, rel_tol=0, abs_tol=0) for a, b in zip(o, n)) for o, n in zip(centres, new))
-            centres = new
-            if not moved:
+                moved += int(r.changed)
+            previous, centres = centres, new
+            if moved == 0:
                 break
     finally:
         pts.unpersist()
