@@ -126,7 +126,12 @@ def stream_log(
 
 
 def write_log(
-    messages: DataFrame, path: str, max_messages_per_file: int, mode: str = "append", segments: int | None = None
+    messages: DataFrame,
+    path: str,
+    max_messages_per_file: int,
+    mode: str = "append",
+    segments: int | None = None,
+    order: tuple[str, ...] = ("partition", "offset"),
 ) -> None:
     """Append messages (with their positions) to a log folder in capped segments.
 
@@ -137,10 +142,10 @@ def write_log(
     """
     cols = [f.name for f in LOG_SCHEMA.fields]
     ranged = messages.select(*cols)
-    ranged = ranged.repartitionByRange(segments, "partition", "offset") if segments else ranged.repartitionByRange("partition", "offset")
+    ranged = ranged.repartitionByRange(segments, *order) if segments else ranged.repartitionByRange(*order)
     (
         ranged
-        .sortWithinPartitions("partition", "offset")
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .option("maxRecordsPerFile", int(max_messages_per_file))
         .parquet(path)

@@ -30,6 +30,53 @@ def dedupe_by_id(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("id").isNotNull()).dropDuplicates(["id"])
 
 
+def earliest_copy_per_id(flat: DataFrame) -> DataFrame:
+    """Streaming per-id aggregate: the copy with the smallest (enqueued_time, partition, offset).
+
+    Run in update mode, each micro-batch emits the ids it touched with their
+    best copy so far and the first and last batch times they were seen; an id
+    is new in this batch exactly when both times equal.  The state is one
+    aggregate per id in the checkpointed state store (no watermark), so a copy
+    arriving any later is recognised and dropped.
+    """
+    payload = [c for c in flat.columns if c not in ("enqueued_time", "partition", "offset")]
+    best = F.min(
+        F.struct(
+            F.col("enqueued_time").alias("_e"),
+            F.col("partition").alias("_p"),
+            F.col("offset").alias("_o"),
+            *[F.col(c).alias(c) for c in payload],
+        )
+    )
+    seen = flat.where(F.col("id").isNotNull()).withColumn("_seen", F.current_timestamp())
+    return seen.groupBy("id").agg(
+        best.alias("best"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
+    )
+
+
+class FirstCopyWriter:
+    """``foreachBatch`` function appending, per micro-batch, the ids first seen in it.
+
+    Each batch is written to its own folder with overwrite, so a replayed
+    batch replaces its own output instead of adding to it.
+    """
+
+    def __init__(self, path: str, columns: list[str]):
+        self.path = path
+        self.columns = columns
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        out = new.select(
+            *[F.col(f"best.{c}").alias(c) for c in self.columns],
+            F.col("best._p").alias("source_partition"),
+            F.col("best._o").alias("source_offset"),
+        )
+        out.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+
 def running_label_counts(readings: DataFrame) -> DataFrame:
     """Readings per label, sorted by count (descending) then label (nulls last).
 
