@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet import configure
+from rivulet.session import materialize
 from rivulet import tables as T
 from rivulet.operators import devices, logaudit, motion, sketches, timeline, warehouse
 from rivulet.operators.readings import distinct_rows, readings, warehouse_readings
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The log's canonical readings, parsed and deduplicated once per report."""
     configure(spark)
-    return readings(T.load(spark, folder, T.HUB_MESSAGES))
+    return materialize(readings(T.load(spark, folder, T.HUB_MESSAGES)))
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:

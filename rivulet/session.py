@@ -69,3 +69,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` writes to the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a plan reads the same intermediate result from several
+    branches (a parse-and-dedupe feeding a window and its bucket summary):
+    the branches then read the checkpointed rows instead of recomputing the
+    whole lineage, and a lost executor recovers from the shared checkpoint
+    files rather than from the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
