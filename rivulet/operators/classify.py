@@ -120,6 +120,12 @@ def window_features(readings: DataFrame, width_ns: int = WINDOW_NS, min_readings
         F.timestamp_micros(F.col("_w") * F.lit(width_ns // 1000)).alias("window_start"),
         F.col("_top.gt").alias("gt"),
         *[c for c in feats.columns if c.startswith("w_")],
+        # Shape of the motion, independent of a device's calibration:
+        # spread of the magnitude, its relative variation, and the tilt of
+        # the mean acceleration against the vertical axis.
+        (F.col("w_max_magnitude") - F.col("w_min_magnitude")).alias("w_range_magnitude"),
+        (F.col("w_std_magnitude") / F.col("w_mean_magnitude")).alias("w_cv_magnitude"),
+        (F.col("w_mean_z") / F.col("w_mean_magnitude")).alias("w_tilt"),
     ).fillna(0.0)
     return out
 
