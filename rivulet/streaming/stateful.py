@@ -117,12 +117,14 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
 
 
 class KeyedUpsert:
-    """``foreachBatch`` function merging each micro-batch into a snapshot table by key.
-
-    An update-mode aggregate emits the new values of every group it changed;
-    those rows replace the rows with equal keys (null equal to null) and the
-    result becomes the table's next snapshot.  A replayed batch writes the
-    same rows again, so the table is unchanged by a retry.
+    """``foreachBatch`` function recording each micro-batch's updated groups in a change log.
+
+    An update-mode aggregate emits the new values of every group it changed
+    in the batch.  Those rows are written to ``<root>/batch=<id>`` (replaced,
+    not added to, when a failed batch is replayed), so each batch costs a
+    write of the batch's own rows, never a rewrite of the whole table.
+    ``read_upserted`` gives the current table: for each key, its row from
+    the latest batch that touched it.
     """
 
     def __init__(self, root: str, keys: list[str]):
@@ -130,17 +132,15 @@ class KeyedUpsert:
         self.keys = keys
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from rivulet.streaming import snapshots
-
-        spark = batch.sparkSession
-        if snapshots.versions(spark, self.root):
-            current = snapshots.read_current(spark, self.root)
-            cond = None
-            for k in self.keys:
-                c = current[k].eqNullSafe(batch[k])
-                cond = c if cond is None else cond & c
-            kept = current.join(batch, cond, "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        snapshots.write_next(merged, self.root)
+        batch.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/batch={int(batch_id)}")
+
+
+def read_upserted(spark, root: str, keys: list[str]) -> DataFrame:
+    """The current rows of a change log written by ``KeyedUpsert`` (null keys are keys too)."""
+    changes = spark.read.parquet(root)
+    values = [c for c in changes.columns if c not in keys and c != "batch"]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_row")
+    )
+    ordered = [c for c in changes.columns if c != "batch"]
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*ordered)

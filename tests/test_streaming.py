@@ -165,3 +165,15 @@ def test_snapshots_and_merge(spark, scratch):
     got = snapshots.read_current(spark, root).collect()
     assert [r.gt for r in got] == ["walking"]
     assert snapshots.versions(spark, root) == [0, 1, 2, 3]
+
+
+def test_change_log_upsert_keeps_latest_and_replays_cleanly(spark, scratch):
+    from rivulet.streaming.stateful import KeyedUpsert, read_upserted
+
+    root = os.path.join(scratch, "state")
+    up = KeyedUpsert(root, ["k"])
+    up(spark.createDataFrame([("a", 1), (None, 2)], "k string, v long"), 0)
+    up(spark.createDataFrame([("a", 5), ("b", 7)], "k string, v long"), 1)
+    up(spark.createDataFrame([("a", 5), ("b", 7)], "k string, v long"), 1)  # replayed batch
+    got = sorted((r.k or "", r.v) for r in read_upserted(spark, root, ["k"]).collect())
+    assert got == [("", 2), ("a", 5), ("b", 7)]
