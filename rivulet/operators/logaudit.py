@@ -203,3 +203,9 @@ READ_HUB_FROM_TIME_SQL = """
 SELECT "partition", "offset", sequence_number, enqueued_time, body FROM hub_messages
 WHERE enqueued_time >= TIMESTAMPTZ '2024-03-11 00:00:00+00'
 """
+
+READ_HUB_FROM_POSITION_SQL = """
+WITH s AS (SELECT "partition", quantile_disc("offset", 0.5) AS start FROM hub_messages GROUP BY 1)
+SELECT h."partition", h."offset", h.sequence_number, h.enqueued_time, h.body
+FROM hub_messages h JOIN s ON h."partition" = s."partition" WHERE h."offset" >= s.start
+"""

@@ -88,3 +88,62 @@ def start_continuous(stream, query_name: str, checkpoint: str, interval: str = "
     """
     w = stream.writeStream.format(fmt).queryName(query_name).option("checkpointLocation", checkpoint)
     return w.trigger(continuous=interval).start()
+
+
+class ProgressAudit:
+    """Collect the progress of every micro-batch of the queries it watches.
+
+    A ``StreamingQueryListener`` receives one progress event per batch, so
+    nothing is lost however many batches run (unlike ``recentProgress``,
+    which keeps the last few).  Each record holds the batch id, its input
+    rows and any metrics observed with ``DataFrame.observe``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        audit = self
+        self.spark = spark
+        self.records: dict[str, dict[int, dict]] = {}
+
+        class _Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                p = event.progress
+                metrics = {k: v.asDict() for k, v in (p.observedMetrics or {}).items()}
+                audit.records.setdefault(str(p.id), {})[int(p.batchId)] = {
+                    "batch_id": int(p.batchId),
+                    "input_rows": int(p.numInputRows),
+                    "metrics": metrics,
+                }
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                pass
+
+        self._listener = _Listener()
+        spark.streams.addListener(self._listener)
+
+    def wait_for(self, query, timeout_s: float = 60.0) -> None:
+        """Wait until the listener has seen the query's last completed batch."""
+        import time
+
+        last = query.lastProgress
+        if last is None:
+            return
+        deadline = time.monotonic() + timeout_s
+        while int(last["batchId"]) not in self.records.get(str(query.id), {}):
+            if time.monotonic() > deadline:
+                raise TimeoutError("progress events did not arrive")
+            time.sleep(0.05)
+
+    def batches(self, query) -> list[dict]:
+        self.wait_for(query)
+        return [self.records[str(query.id)][b] for b in sorted(self.records.get(str(query.id), {}))]
+
+    def close(self) -> None:
+        self.spark.streams.removeListener(self._listener)
