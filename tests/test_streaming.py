@@ -177,3 +177,14 @@ def test_change_log_upsert_keeps_latest_and_replays_cleanly(spark, scratch):
     up(spark.createDataFrame([("a", 5), ("b", 7)], "k string, v long"), 1)  # replayed batch
     got = sorted((r.k or "", r.v) for r in read_upserted(spark, root, ["k"]).collect())
     assert got == [("", 2), ("a", 5), ("b", 7)]
+
+
+def test_envelope_keys_decide_partitions(spark):
+    from rivulet.sources.eventlog import envelope
+
+    df = spark.createDataFrame([(f"b{i}", f"k{i % 7}" if i % 5 else None) for i in range(300)], "body string, key string")
+    env = envelope(df, F.col("body"), F.col("key"), 8)
+    per_key = env.where("partition_key is not null").groupBy("partition_key").agg(F.countDistinct("partition").alias("n"))
+    assert per_key.where("n > 1").count() == 0
+    assert env.where("partition_key is null").select("partition").distinct().count() > 1
+    assert env.agg(F.min("partition"), F.max("partition")).first() == (0, 7) or env.agg(F.max("partition")).first()[0] < 8
