@@ -127,20 +127,63 @@ class KeyedUpsert:
     the latest batch that touched it.
     """
 
-    def __init__(self, root: str, keys: list[str]):
+    def __init__(self, root: str, keys: list[str], fold_every: int = 100):
         self.root = root
         self.keys = keys
+        self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/batch={int(batch_id)}")
+        if self.fold_every and batch_id > 0 and batch_id % self.fold_every == 0:
+            fold_change_log(batch.sparkSession, self.root, self.keys)
+
+
+_BASE = "_base"
+
+
+def _folded_upto(spark, root: str) -> int | None:
+    """The last batch folded into the change log's base snapshot, if any."""
+    from rivulet.streaming import snapshots
+
+    vs = snapshots.versions(spark, f"{root.rstrip('/')}/{_BASE}")
+    return vs[-1] if vs else None
 
 
 def read_upserted(spark, root: str, keys: list[str]) -> DataFrame:
-    """The current rows of a change log written by ``KeyedUpsert`` (null keys are keys too)."""
+    """The current rows of a change log written by ``KeyedUpsert`` (null keys are keys too).
+
+    Reads the folded base (if any) plus the batches written after it; the
+    base folder starts with an underscore, so partition discovery of the
+    batch folders never sees it.
+    """
+    from rivulet.streaming import snapshots
+
     changes = spark.read.parquet(root)
+    upto = _folded_upto(spark, root)
+    if upto is not None:
+        base = snapshots.read_current(spark, f"{root.rstrip('/')}/{_BASE}").withColumn("batch", F.lit(upto))
+        changes = base.unionByName(changes.where(F.col("batch") > upto))
     values = [c for c in changes.columns if c not in keys and c != "batch"]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_row")
     )
     ordered = [c for c in changes.columns if c != "batch"]
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*ordered)
+
+
+def fold_change_log(spark, root: str, keys: list[str]) -> int:
+    """Fold every batch written so far into a base snapshot; returns the last folded batch.
+
+    Later reads combine the base with newer batches only, so the read cost
+    stays bounded by the table size plus recent changes however long the
+    stream runs.  Old batch folders are left for readers still using them.
+    """
+    from rivulet.streaming import snapshots
+
+    last = int(spark.read.parquet(root).agg(F.max("batch")).first()[0])
+    if _folded_upto(spark, root) == last:
+        return last  # already folded (a replayed batch)
+    current = read_upserted(spark, root, keys)
+    base_root = f"{root.rstrip('/')}/{_BASE}"
+    current.write.mode("overwrite").parquet(snapshots.snapshot_path(base_root, last))
+    return last

@@ -177,6 +177,13 @@ def test_change_log_upsert_keeps_latest_and_replays_cleanly(spark, scratch):
     up(spark.createDataFrame([("a", 5), ("b", 7)], "k string, v long"), 1)  # replayed batch
     got = sorted((r.k or "", r.v) for r in read_upserted(spark, root, ["k"]).collect())
     assert got == [("", 2), ("a", 5), ("b", 7)]
+    from rivulet.streaming.stateful import fold_change_log
+
+    assert fold_change_log(spark, root, ["k"]) == 1
+    assert fold_change_log(spark, root, ["k"]) == 1
+    up(spark.createDataFrame([("b", 9)], "k string, v long"), 2)
+    got = sorted((r.k or "", r.v) for r in read_upserted(spark, root, ["k"]).collect())
+    assert got == [("", 2), ("a", 5), ("b", 9)]
 
 
 def test_envelope_keys_decide_partitions(spark):
