@@ -64,3 +64,8 @@ def file_count(spark: SparkSession, root: str, version: int) -> int:
     fs, _, jvm = _fs(spark, root)
     p = jvm.org.apache.hadoop.fs.Path(snapshot_path(root, version))
     return sum(1 for st in fs.listStatus(p) if st.getPath().getName().endswith(".parquet"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))

@@ -183,7 +183,11 @@ def fold_change_log(spark, root: str, keys: list[str]) -> int:
     last = int(spark.read.parquet(root).agg(F.max("batch")).first()[0])
     if _folded_upto(spark, root) == last:
         return last  # already folded (a replayed batch)
-    current = read_upserted(spark, root, keys)
     base_root = f"{root.rstrip('/')}/{_BASE}"
-    current.write.mode("overwrite").parquet(snapshots.snapshot_path(base_root, last))
+    target = snapshots.snapshot_path(base_root, last)
+    if snapshots.exists(spark, target):
+        # An unfinished fold from an interrupted run: leave it (readers ignore
+        # it, having no success marker) and fold again later.
+        return _folded_upto(spark, root) or -1
+    read_upserted(spark, root, keys).write.mode("errorifexists").parquet(target)
     return last
