@@ -27,9 +27,12 @@ def encode_rows(df: DataFrame) -> DataFrame:
     return df.select(codec.encode_row().alias("body"))
 
 
-def stage_bodies(spark: SparkSession, source_dir: str, staging_path: str, rows_per_file: int | None = None) -> None:
-    """Infer, encode and overwrite the staging table (several files, for a paced replay)."""
-    overwrite_table(encode_rows(json_scan(spark, source_dir)), staging_path, max_records_per_file=rows_per_file)
+def stage_bodies(spark: SparkSession, source_dir: str, staging_root: str, rows_per_file: int | None = None) -> str:
+    """Infer, encode and overwrite the staging table (several files, for a paced replay).
+
+    Returns the folder holding the staged contents, which the replay streams.
+    """
+    return overwrite_table(encode_rows(json_scan(spark, source_dir)), staging_root, max_records_per_file=rows_per_file)
 
 
 class Publisher:

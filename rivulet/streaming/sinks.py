@@ -74,12 +74,24 @@ def start_batch_sink(
     return _trigger(w, trigger).start()
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", max_records_per_file: int | None = None) -> None:
-    """Replace a stored table's contents with ``df``."""
-    w = df.write.mode("overwrite").format(fmt)
-    if max_records_per_file:
-        w = w.option("maxRecordsPerFile", int(max_records_per_file))
-    w.save(path)
+def overwrite_table(df: DataFrame, root: str, max_records_per_file: int | None = None) -> str:
+    """Replace a stored table's contents with ``df``; returns the folder of the new contents.
+
+    The table is a snapshot root: the new contents become its newest
+    snapshot, which readers (and ``current_table``) take, so the old
+    contents are replaced for readers at once and nothing is deleted.
+    """
+    from rivulet.streaming import snapshots
+
+    version = snapshots.write_next(df, root, max_records_per_file=max_records_per_file)
+    return snapshots.snapshot_path(root, version)
+
+
+def current_table(spark, root: str) -> str:
+    """Folder of the newest contents of a table written by ``overwrite_table``."""
+    from rivulet.streaming import snapshots
+
+    return snapshots.snapshot_path(root, snapshots.versions(spark, root)[-1])
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -19,8 +19,8 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete snapshots under ``root``, ascending."""
+def versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the snapshots under ``root`` (only complete ones by default), ascending."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
@@ -28,7 +28,7 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     for st in fs.listStatus(path):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[2:]))
     return sorted(out)
 
@@ -51,7 +51,7 @@ def write_next(df: DataFrame, root: str, max_records_per_file: int | None = None
     ``df`` may read the current snapshot: the new one goes to a new folder.
     """
     spark = df.sparkSession
-    vs = versions(spark, root)
+    vs = versions(spark, root, complete=False)  # skip past unfinished ones too
     nxt = (vs[-1] + 1) if vs else 0
     w = df.write.mode("errorifexists")
     if max_records_per_file:
@@ -69,3 +69,27 @@ def file_count(spark: SparkSession, root: str, version: int) -> int:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def commit_folder(df: DataFrame, final_path: str) -> bool:
+    """Write ``df`` to ``final_path`` all at once, unless it is already there.
+
+    The rows go to a hidden attempt folder beside the target (ignored by
+    readers, as its name starts with an underscore), which is then renamed
+    into place.  A retry of a write that already committed does nothing and
+    returns False, and nothing is ever deleted.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    fs, final, jvm = _fs(spark, final_path)
+    if fs.exists(final):
+        return False
+    parent = final.getParent()
+    attempt = jvm.org.apache.hadoop.fs.Path(parent, f"_attempt-{final.getName()}-{uuid.uuid4().hex[:8]}")
+    df.write.mode("errorifexists").parquet(attempt.toString())
+    if not fs.rename(attempt, final):
+        if fs.exists(final):
+            return False  # another attempt committed first
+        raise OSError(f"could not commit {final_path}")
+    return True

@@ -59,8 +59,8 @@ def earliest_copy_per_id(flat: DataFrame) -> DataFrame:
 class FirstCopyWriter:
     """``foreachBatch`` function appending, per micro-batch, the ids first seen in it.
 
-    Each batch is written to its own folder with overwrite, so a replayed
-    batch replaces its own output instead of adding to it.
+    Each batch is committed to its own folder; a replayed batch finds it
+    already committed and adds nothing.
     """
 
     def __init__(self, path: str, columns: list[str]):
@@ -74,7 +74,9 @@ class FirstCopyWriter:
             F.col("best._p").alias("source_partition"),
             F.col("best._o").alias("source_offset"),
         )
-        out.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        from rivulet.streaming.snapshots import commit_folder
+
+        commit_folder(out, f"{self.path}/batch={batch_id}")
 
 
 def running_label_counts(readings: DataFrame) -> DataFrame:
@@ -120,8 +122,8 @@ class KeyedUpsert:
     """``foreachBatch`` function recording each micro-batch's updated groups in a change log.
 
     An update-mode aggregate emits the new values of every group it changed
-    in the batch.  Those rows are written to ``<root>/batch=<id>`` (replaced,
-    not added to, when a failed batch is replayed), so each batch costs a
+    in the batch.  Those rows are committed to ``<root>/batch=<id>`` (a
+    replayed batch finds its folder committed and writes nothing), so each batch costs a
     write of the batch's own rows, never a rewrite of the whole table.
     ``read_upserted`` gives the current table: for each key, its row from
     the latest batch that touched it.
@@ -133,7 +135,9 @@ class KeyedUpsert:
         self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/batch={int(batch_id)}")
+        from rivulet.streaming.snapshots import commit_folder
+
+        commit_folder(batch, f"{self.root.rstrip('/')}/batch={int(batch_id)}")
         if self.fold_every and batch_id > 0 and batch_id % self.fold_every == 0:
             fold_change_log(batch.sparkSession, self.root, self.keys)
 
@@ -185,9 +189,5 @@ def fold_change_log(spark, root: str, keys: list[str]) -> int:
         return last  # already folded (a replayed batch)
     base_root = f"{root.rstrip('/')}/{_BASE}"
     target = snapshots.snapshot_path(base_root, last)
-    if snapshots.exists(spark, target):
-        # An unfinished fold from an interrupted run: leave it (readers ignore
-        # it, having no success marker) and fold again later.
-        return _folded_upto(spark, root) or -1
-    read_upserted(spark, root, keys).write.mode("errorifexists").parquet(target)
+    snapshots.commit_folder(read_upserted(spark, root, keys), target)
     return last
