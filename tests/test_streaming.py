@@ -195,3 +195,14 @@ def test_envelope_keys_decide_partitions(spark):
     assert per_key.where("n > 1").count() == 0
     assert env.where("partition_key is null").select("partition").distinct().count() > 1
     assert env.agg(F.min("partition"), F.max("partition")).first() == (0, 7) or env.agg(F.max("partition")).first()[0] < 8
+
+
+def test_trigger_once_runs_one_batch(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    for i in range(3):
+        _write(landing, f"f{i}.json", [GOOD], 1_700_000_000 + i)
+    run = ingest.LandingRun.under(scratch)
+    q = ingest.start_landing(spark, landing, run, query_name="once_test", trigger={"once": True})
+    running.await_self_stop(q, 120)
+    batches = [p for p in running.batch_progress(q) if p["input_rows"]]
+    assert len(batches) == 1 and table_scan(spark, run.table).count() == 3
