@@ -206,3 +206,22 @@ def test_trigger_once_runs_one_batch(spark, scratch):
     running.await_self_stop(q, 120)
     batches = [p for p in running.batch_progress(q) if p["input_rows"]]
     assert len(batches) == 1 and table_scan(spark, run.table).count() == 3
+
+
+def test_batch_table_compacts_while_appending(spark, scratch):
+    from rivulet.streaming import batchtable
+
+    root = os.path.join(scratch, "t")
+    app = batchtable.BatchAppender(root)
+    for b in range(4):
+        app(spark.createDataFrame([(b, i) for i in range(b + 1)], "b int, i int").repartition(3), b)
+    app(spark.createDataFrame([(3, 0), (3, 1), (3, 2), (3, 3)], "b int, i int"), 3)  # replayed batch
+    before = sorted(map(tuple, batchtable.read_table(spark, root).collect()))
+    assert len(before) == 10
+    assert batchtable.compact(spark, root) == 3
+    assert sorted(map(tuple, batchtable.read_table(spark, root).collect())) == before
+    assert batchtable.data_files(spark, root) <= 2
+    assert batchtable.compact(spark, root) == 3  # nothing new: unchanged
+    app(spark.createDataFrame([(4, 0)], "b int, i int"), 4)
+    after = sorted(map(tuple, batchtable.read_table(spark, root).collect()))
+    assert after == sorted(before + [(4, 0)])
