@@ -25,7 +25,8 @@ def partition_key_skew(messages: DataFrame) -> DataFrame:
     per_key = messages.groupBy("partition_key").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("partition").alias("partitions")
     )
-    return per_key.crossJoin(F.broadcast(_total(messages))).select(
+    total = per_key.agg(F.sum("messages").alias("_all"))  # from the counts: one scan
+    return per_key.crossJoin(F.broadcast(total)).select(
         "partition_key", "messages", (F.col("messages") / F.col("_all")).alias("share"), "partitions"
     )
 
