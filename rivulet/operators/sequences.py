@@ -95,3 +95,38 @@ def with_running(
     else:
         combined = F.greatest(F.col("_before"), F.col("_local"))
     return joined.select(*[F.col(c) for c in df.columns], combined.alias(out))
+
+
+# Rows per (key, bucket) group that adaptive buckets aim for.
+TARGET_BUCKET_ROWS = 1_000_000
+# Per-key statistics are broadcast only below this many keys.
+BROADCAST_KEYS = 2_000_000
+
+
+def add_adaptive_bucket(
+    df: DataFrame,
+    keys: Sequence[str],
+    t: str,
+    target_rows: int = TARGET_BUCKET_ROWS,
+    name: str = "_abucket",
+) -> DataFrame:
+    """Add ``name``: a bucket number non-decreasing in ``t`` within each key.
+
+    Each key's time span is cut into pieces expected to hold about
+    ``target_rows`` of its rows (width = span x target / rows), so a key with
+    a third of all rows gets proportionally more, narrower buckets and every
+    group stays bounded.  The per-key statistics have one row per key; they
+    are broadcast only when their row count is under ``BROADCAST_KEYS``,
+    otherwise joined normally (adaptive execution splits a skewed key).
+    """
+    span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
+    width = F.greatest(F.lit(1).cast("long"), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
+    stats = (
+        df.groupBy(*keys)
+        .agg(F.min(t).alias("_t0"), F.max(t).alias("_t1"), F.count(F.lit(1)).alias("_n"))
+        .select(*keys, "_t0", width.alias("_w"))
+    )
+    side = F.broadcast(stats) if stats.count() <= BROADCAST_KEYS else stats
+    out = df.join(side, list(keys))
+    bucket = F.call_function("div", F.col(t) - F.col("_t0"), F.col("_w"))
+    return out.withColumn(name, bucket).drop("_t0", "_w")

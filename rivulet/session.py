@@ -72,13 +72,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where a plan reads the same intermediate result from several
     branches (a parse-and-dedupe feeding a window and its bucket summary):
-    the branches then read the checkpointed rows instead of recomputing the
-    whole lineage, and a lost executor recovers from the shared checkpoint
-    files rather than from the source.
+    the branches then scan the written table, pruned to the columns each
+    needs, instead of recomputing the whole lineage, and a lost executor
+    recovers from the shared files rather than from the source.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(run_dir(spark, "materialized"), "rows")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -58,7 +58,7 @@ def test_first_copy_keeps_earliest_message(spark):
 
 def test_sessions_match_brute_force(spark):
     rd = readings(_log(spark))
-    got = rows_of(timeline.activity_sessions(rd).select("User", "readings", "devices", "dominant_gt"))
+    got = rows_of(timeline.activity_sessions(rd, target_rows=9).select("User", "readings", "devices", "dominant_gt"))
     by_user = defaultdict(list)
     for x in rd.where("User is not null and creation_ns is not null").collect():
         by_user[x.User].append((x.creation_ns, x.id, x.Device, x.gt))
@@ -82,7 +82,7 @@ def test_sessions_match_brute_force(spark):
 
 def test_segments_and_transitions_match_brute_force(spark):
     rd = readings(_log(spark, seed=2))
-    segs = rows_of(timeline.activity_segments(rd).select("Device", "gt", "readings"))
+    segs = rows_of(timeline.activity_segments(rd, target_rows=7).select("Device", "gt", "readings"))
     by_dev = defaultdict(list)
     for x in rd.where("Device is not null and creation_ns is not null").collect():
         by_dev[x.Device].append((x.creation_ns, x.Index if x.Index is not None else -1, x.id, x.gt))
@@ -100,7 +100,7 @@ def test_segments_and_transitions_match_brute_force(spark):
                 pairs[(a[0][3], b[0][3])] += 1
         exp += [(d, r[0][3], len(r)) for r in runs]
     assert segs == sorted(exp, key=repr)
-    trans = rows_of(timeline.activity_transitions(rd))
+    trans = rows_of(timeline.activity_transitions(rd, target_rows=5))
     assert trans == sorted(((a, b, n) for (a, b), n in pairs.items()), key=repr)
 
 

@@ -49,3 +49,19 @@ def test_positions_are_a_permutation_in_order(spark):
     ordered = sorted(got, key=lambda r: r.pos)
     keys = [(-r.t, r.i) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_adaptive_buckets_split_hot_keys(spark):
+    from rivulet.operators.sequences import add_adaptive_bucket
+
+    df = _frame(spark, n=800, seed=11)
+    b = add_adaptive_bucket(df, ["k"], "t", target_rows=20)
+    sizes = b.groupBy("k", "_abucket").count().collect()
+    per_key = {}
+    for r in sizes:
+        per_key.setdefault(r.k, []).append(r["count"])
+    assert len(per_key["hot"]) > 5
+    # Buckets follow time inside a key.
+    w = Window.partitionBy("k").orderBy("t", "i")
+    bad = b.withColumn("pb", F.lag("_abucket").over(w)).where("pb > _abucket").count()
+    assert bad == 0
