@@ -135,3 +135,8 @@ def truncate_micros(micros: Column | str, unit_micros: int) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """An instant truncated to its UTC hour."""
     return truncate_micros(F.unix_micros(_col(ts)), MICROS_PER_HOUR)
+
+
+def exact_diff(a: Column | str, b: Column | str) -> Column:
+    """``a - b`` for epoch integers, exact and never overflowing (38-digit decimal)."""
+    return _col(a).cast("decimal(38,0)") - _col(b).cast("decimal(38,0)")

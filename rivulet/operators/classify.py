@@ -1,7 +1,7 @@
 """Activity models: per-reading and per-window classifiers on acceleration.
 
 Features are built with DataFrame expressions (and, for a reading's
-neighbourhood, a time-range window split into (device, minute) groups), then
+neighbourhood, a time-range window split into bounded (device, bucket) groups), then
 a Spark ML random forest is trained.  The fitted pipeline is saved so later
 jobs (labelling unlabelled readings) reuse it without retraining.
 """
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import codec
+from rivulet.operators.sequences import TARGET_BUCKET_ROWS, add_adaptive_bucket
 
 NEIGHBOUR_RADIUS_NS = 1_000_000_000
-NEIGHBOUR_BUCKET_NS = 60 * 1_000_000_000
 WINDOW_NS = 2 * 1_000_000_000
 MIN_WINDOW_READINGS = 5
 
@@ -29,30 +29,30 @@ def neighbourhood(
     key: str,
     t: str,
     radius: int,
-    bucket_width: int,
     aggs: dict[str, Column],
+    target_rows: int = TARGET_BUCKET_ROWS,
 ) -> DataFrame:
     """Add aggregates over the rows of the same ``key`` within ``radius`` of each row's ``t``.
 
-    Rows are grouped by ``(key, t // bucket_width)``; a row within ``radius``
-    of a bucket edge is also copied into the neighbouring bucket as context,
-    so every row's full neighbourhood lies inside its home bucket and the
-    range window never spans more than one bucket of one key.
+    Rows are grouped by ``(key, bucket)`` with buckets sized per key (at
+    least ``2 x radius`` wide, about ``target_rows`` rows); a row within
+    ``radius`` of a bucket edge is also copied into the neighbouring bucket
+    as context, so every row's full neighbourhood lies inside its home bucket
+    and the range window never spans more than one bucket of one key.
     """
-    if radius >= bucket_width:
-        raise ValueError("radius must be smaller than the bucket width")
-    home = codec.floor_div(t, bucket_width)
-    start = home * F.lit(bucket_width)
-    b = df.withColumn("_home", home)
+    b = add_adaptive_bucket(df, [key], t, target_rows, name="_home", min_width=2 * radius + 1, keep_geometry=True)
+    dec = "decimal(38,0)"
+    start = F.col("_t0").cast(dec) + F.col("_home").cast(dec) * F.col("_w").cast(dec)
+    here = F.col(t).cast(dec)
     copies = F.array(
         F.struct(F.col("_home").alias("b"), F.lit(True).alias("own")),
-        F.when(F.col(t) - start < radius, F.struct((F.col("_home") - 1).alias("b"), F.lit(False).alias("own"))),
-        F.when(start + F.lit(bucket_width) - F.col(t) <= radius, F.struct((F.col("_home") + 1).alias("b"), F.lit(False).alias("own"))),
+        F.when(here - start < radius, F.struct((F.col("_home") - 1).alias("b"), F.lit(False).alias("own"))),
+        F.when(start + F.col("_w").cast(dec) - here <= radius, F.struct((F.col("_home") + 1).alias("b"), F.lit(False).alias("own"))),
     )
     exploded = b.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_copy"))
     w = Window.partitionBy(F.col(key), F.col("_copy.b")).orderBy(F.col(t)).rangeBetween(-radius, radius)
     out = exploded.select("*", *[a.over(w).alias(n) for n, a in aggs.items()]).where(F.col("_copy.own"))
-    return out.drop("_home", "_copy")
+    return out.drop("_home", "_copy", "_t0", "_w")
 
 
 def reading_features(readings: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def reading_features(readings: DataFrame) -> DataFrame:
         "n_sz": F.stddev_pop("z"),
         "n_count": F.count(F.lit(1)),
     }
-    near = neighbourhood(with_dev, "Device", "creation_ns", NEIGHBOUR_RADIUS_NS, NEIGHBOUR_BUCKET_NS, aggs)
+    near = neighbourhood(with_dev, "Device", "creation_ns", NEIGHBOUR_RADIUS_NS, aggs)
     alone = no_dev.select(
         *rows.columns,
         F.col("magnitude").alias("n_mean"),

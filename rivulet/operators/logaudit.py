@@ -47,7 +47,7 @@ def offset_sequence_gaps(messages: DataFrame) -> DataFrame:
     prev = with_previous(
         seqs, ["partition"], ["sequence_number"], codec.floor_div("sequence_number", SEQUENCE_BUCKET), ["sequence_number"]
     )
-    gaps = prev.where(F.col("sequence_number") > F.col("prev_sequence_number") + 1)
+    gaps = prev.where(codec.exact_diff("sequence_number", "prev_sequence_number") > 1)
     return gaps.select(
         "partition",
         (F.col("prev_sequence_number") + 1).alias("gap_start"),
@@ -78,7 +78,7 @@ def late_readings_report(messages: DataFrame, late_ns: int = LATE_NS) -> DataFra
         how="max",
         inclusive=False,
     )
-    late = seen.where(F.col("_seen_max") - F.col("creation_ns") > late_ns)
+    late = seen.where(codec.exact_diff("_seen_max", "creation_ns") > late_ns)
     return late.select(
         "partition",
         "offset",
@@ -86,7 +86,7 @@ def late_readings_report(messages: DataFrame, late_ns: int = LATE_NS) -> DataFra
         "Device",
         codec.nanos_exact("creation_ns").alias("created"),
         codec.nanos_exact("_seen_max").alias("seen_max"),
-        codec.floor_div(F.col("_seen_max") - F.col("creation_ns"), 1_000_000_000).alias("lateness_seconds"),
+        F.floor(codec.exact_diff("_seen_max", "creation_ns") / F.lit(1_000_000_000)).cast("long").alias("lateness_seconds"),
     )
 
 

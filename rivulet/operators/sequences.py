@@ -109,6 +109,8 @@ def add_adaptive_bucket(
     t: str,
     target_rows: int = TARGET_BUCKET_ROWS,
     name: str = "_abucket",
+    min_width: int = 1,
+    keep_geometry: bool = False,
 ) -> DataFrame:
     """Add ``name``: a bucket number non-decreasing in ``t`` within each key.
 
@@ -118,9 +120,10 @@ def add_adaptive_bucket(
     group stays bounded.  The per-key statistics have one row per key; they
     are broadcast only when their row count is under ``BROADCAST_KEYS``,
     otherwise joined normally (adaptive execution splits a skewed key).
+    ``keep_geometry`` keeps each row's bucket origin ``_t0`` and width ``_w``.
     """
-    span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(1).cast("long"), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
+    span = (F.col("_t1").cast("decimal(38,0)") - F.col("_t0").cast("decimal(38,0)") + F.lit(1)).cast("double")
+    width = F.greatest(F.lit(int(min_width)).cast("long"), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
     stats = (
         df.groupBy(*keys)
         .agg(F.min(t).alias("_t0"), F.max(t).alias("_t1"), F.count(F.lit(1)).alias("_n"))
@@ -128,5 +131,7 @@ def add_adaptive_bucket(
     )
     side = F.broadcast(stats) if stats.count() <= BROADCAST_KEYS else stats
     out = df.join(side, list(keys))
-    bucket = F.call_function("div", F.col(t) - F.col("_t0"), F.col("_w"))
-    return out.withColumn(name, bucket).drop("_t0", "_w")
+    offset = F.col(t).cast("decimal(38,0)") - F.col("_t0").cast("decimal(38,0)")
+    bucket = F.call_function("div", offset, F.col("_w").cast("decimal(38,0)")).cast("long")
+    out = out.withColumn(name, bucket)
+    return out if keep_geometry else out.drop("_t0", "_w")

@@ -65,3 +65,13 @@ def test_adaptive_buckets_split_hot_keys(spark):
     w = Window.partitionBy("k").orderBy("t", "i")
     bad = b.withColumn("pb", F.lag("_abucket").over(w)).where("pb > _abucket").count()
     assert bad == 0
+
+
+def test_neighbourhood_matches_single_range_window(spark):
+    from rivulet.operators.classify import neighbourhood
+
+    df = _frame(spark, n=500, seed=13).select("k", "t", "i", "v")
+    w = Window.partitionBy("k").orderBy("t").rangeBetween(-30, 30)
+    expected = df.select("*", F.sum("v").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("n"))
+    got = neighbourhood(df, "k", "t", 30, {"s": F.sum("v"), "n": F.count(F.lit(1))}, target_rows=15)
+    assert rows_of(got.select(*expected.columns)) == rows_of(expected)
