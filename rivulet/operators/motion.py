@@ -52,6 +52,26 @@ def _nearest(centres: list[tuple[float, float, float]]):
     return best.getField("c")
 
 
+_DECIMAL = "decimal(38,12)"
+_DECIMAL_LIMIT = 1e20
+
+
+def _fits_decimal(points: DataFrame) -> bool:
+    """Whether every coordinate is finite and small enough for exact decimal sums."""
+    big = F.lit(False)
+    for a in ("x", "y", "z"):
+        big = big | F.isnan(a) | (F.abs(F.col(a)) >= _DECIMAL_LIMIT)
+    return points.where(big).limit(1).count() == 0
+
+
+def _mean(axis: str, exact: bool):
+    """Mean of a coordinate; with ``exact`` the sum is a decimal, so the result
+    does not depend on the order in which partial sums are merged."""
+    if not exact:
+        return F.avg(axis)
+    return (F.sum(F.col(axis).cast(_DECIMAL)) / F.count(F.lit(1))).cast("double")
+
+
 def kmeans(points: DataFrame, k: int = 7, max_rounds: int = 100) -> DataFrame:
     """Lloyd's k-means seeded with the points of the ``k`` smallest ids.
 
@@ -60,12 +80,14 @@ def kmeans(points: DataFrame, k: int = 7, max_rounds: int = 100) -> DataFrame:
     previous round's (both centre sets are literals in the same projection),
     and averages each cluster; only k rows return to the driver.  The loop
     stops when no assignment changed, or after ``max_rounds`` rounds.  A
-    centre without points stays where it is.
+    centre without points stays where it is.  Sums are exact decimals, so
+    the centres do not jitter with the order in which tasks finish.
     """
     spark = points.sparkSession
     pts = points.persist(StorageLevel.MEMORY_AND_DISK)
     seeds = pts.orderBy("id").limit(k).select("x", "y", "z").collect()
     centres = [(float(r.x), float(r.y), float(r.z)) for r in seeds]
+    exact = _fits_decimal(pts)
     previous = None
     sizes = [0] * len(centres)
     try:
@@ -75,9 +97,7 @@ def kmeans(points: DataFrame, k: int = 7, max_rounds: int = 100) -> DataFrame:
             stats = (
                 assigned.groupBy("cluster")
                 .agg(
-                    F.avg("x").alias("x"),
-                    F.avg("y").alias("y"),
-                    F.avg("z").alias("z"),
+                    *[_mean(a, exact).alias(a) for a in ("x", "y", "z")],
                     F.count(F.lit(1)).alias("n"),
                     F.sum(changed).alias("changed"),
                 )
