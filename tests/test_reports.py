@@ -120,6 +120,14 @@ def test_lower_median(spark):
     df = spark.createDataFrame([("a", v) for v in [5, 1, 3, 3, 9, 7]] + [("b", 4)], "k string, v long")
     got = {r.k: r.m for r in devices.lower_median(df, ["k"], "v", "m").collect()}
     assert got == {"a": 3, "b": 4}
+    rnd = random.Random(12)
+    rows = [(f"k{rnd.randint(0, 3)}", rnd.randint(-5000, 5000)) for _ in range(700)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    for width in (1, 7, 64, 100_000):
+        got = {r.k: r.m for r in devices.lower_median(df, ["k"], "v", "m", bucket=width).collect()}
+        for k in got:
+            vals = sorted(v for kk, v in rows if kk == k)
+            assert got[k] == vals[math.ceil(len(vals) / 2) - 1]
 
 
 def test_offset_gaps_and_late_messages(spark):
