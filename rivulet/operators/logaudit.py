@@ -210,3 +210,28 @@ WITH s AS (SELECT "partition", quantile_disc("offset", 0.5) AS start FROM hub_me
 SELECT h."partition", h."offset", h.sequence_number, h.enqueued_time, h.body
 FROM hub_messages h JOIN s ON h."partition" = s."partition" WHERE h."offset" >= s.start
 """
+
+QUARANTINE_BAD_MESSAGES_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", body, octet_length(body) AS n, try(decode(body)) AS t FROM hub_messages
+), j AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS o FROM m
+), r AS (
+  SELECT "partition", "offset", body,
+    CASE
+      WHEN n = 0 THEN 'empty'
+      WHEN t IS NULL THEN 'invalid_utf8'
+      WHEN o IS NULL THEN 'not_json_object'
+      WHEN coalesce(json_type(o -> 'Arrival_Time'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(o -> 'Creation_Time'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(o -> 'Index'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+        OR coalesce(json_type(o -> 'x'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(json_type(o -> 'y'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(json_type(o -> 'z'), 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR coalesce(json_type(o -> 'geolocation'), 'NULL') NOT IN ('NULL', 'OBJECT') THEN 'bad_type'
+      WHEN json_type(o -> 'id') IS NULL OR json_type(o -> 'id') = 'NULL' OR (o ->> 'id') = '' THEN 'missing_id'
+    END AS reason
+  FROM j
+)
+SELECT "partition", "offset", reason, body FROM r WHERE reason IS NOT NULL
+"""
