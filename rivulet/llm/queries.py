@@ -8,11 +8,12 @@ the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import packing, repair, transducer
+from rivulet.llm import archives, decontaminate, packing, quality, repair, transducer
 from rivulet.session import run_dir
 from rivulet.tables import load
 
@@ -40,3 +41,43 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a context of 2048."""
     return transducer.count_tokens(load(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def labelled_for_training(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Quality labels with their texts, without the quarter of documents held out."""
+    rows = labels.where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    return docs.select("doc_id", "text").join(rows.where(~held_out()), "doc_id")
+
+
+def held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    docs = load(spark, sf_dir, "documents")
+    weights = quality.train(labelled_for_training(docs, load(spark, sf_dir, "labels")))
+    scored = docs.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), quality.score(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def web_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page written to packaged web archives and read back from them."""
+    path = run_dir(spark, "archives")
+    records = archives.with_revisits(load(spark, sf_dir, "pages"))
+    archives.write_archives(records, path, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    found = archives.read_archives(spark, path)
+    digest = F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest")
+    return found.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and those items."""
+    docs = load(spark, sf_dir, "documents")
+    found = docs.select("doc_id", decontaminate.leaks(F.col("text"), load(spark, sf_dir, "benchmark")).alias("f"))
+    names = F.array_join(F.array_sort(F.transform("f.items", lambda i: i.cast("string"))), ",")
+    hit = decontaminate.hit_words(F.col("f"))
+    return found.select(
+        "doc_id", "f.n_words", hit.alias("n_hit"), F.size("f.items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
