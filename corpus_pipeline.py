@@ -5,19 +5,50 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rivulet.llm import packing
-from rivulet.llm.queries import tokenizer_file
+from rivulet.llm import decontaminate, jaccard, lines, packing, quality
+from rivulet.llm.queries import labelled_for_training, tokenizer_file
 from rivulet.session import run_dir
 from rivulet.tables import load
 
 
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier scores below one half."""
+    weights = quality.train(labelled_for_training(docs, load(spark, sf_dir, "labels")))
+    return docs.where(quality.score(F.col("text"), weights) >= 0.5)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Delete later copies of line runs, and documents that consist of such copies."""
+    left = lines.drop_repeated_runs(docs.withColumn("had_text", F.length("text") > 0))
+    return left.where("text <> '' or not coalesce(had_text, false)").drop("had_text")
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest doc_id of each group of near copies."""
+    groups = jaccard.link_documents(docs, size=5, percent=80)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut benchmark passages out, and drop documents that mostly consist of them."""
+    return decontaminate.remove_leaks(docs, load(spark, sf_dir, "benchmark"))
+
+
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what is left into sequences of 2048 tokens."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
-STAGES = [("packing", pack)]
+STAGES = [
+    ("quality", keep_good),
+    ("repeated lines", drop_repeated_lines),
+    ("similar documents", drop_similar),
+    ("benchmark leaks", drop_leaks),
+    ("packing", pack),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import archives, decontaminate, packing, quality, repair, transducer
+from rivulet.llm import archives, backoff, decontaminate, jaccard, lines, packing, quality, repair, transducer, vectors
 from rivulet.session import run_dir
 from rivulet.tables import load
 
@@ -81,3 +81,23 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "f.n_words", hit.alias("n_hit"), F.size("f.items").cast("long").alias("n_items"),
         F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return jaccard.link_documents(load(spark, sf_dir, "documents"), size=3, percent=90)
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of vectors of one label with a cosine of 0.93 or more."""
+    return vectors.link_vectors(load(spark, sf_dir, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without line runs of 50 words or more that earlier documents hold."""
+    return lines.drop_repeated_runs(load(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How predictable each document is under trigram counts of the whole corpus."""
+    return backoff.score_documents(load(spark, sf_dir, "documents"))
