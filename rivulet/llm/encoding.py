@@ -87,7 +87,7 @@ class TextEncoder:
     ``units`` bounds the distinct units remembered per process.
     """
 
-    def __init__(self, tokenizer_file: str, units: int = 400_000):
+    def __init__(self, tokenizer_file: str, units: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

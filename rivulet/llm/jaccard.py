@@ -1,8 +1,8 @@
 """Documents that share most of their word n-grams, by T-occurrence search.
 
 1. A fixed-size table counts all shingles, which orders them from rare to common.
-   Two similar sets share one of the rarest shingles of each, so only these are
-   listed.
+   Two similar sets share several of the rarest shingles of each, so only these
+   are listed, and sets with fewer of them in any common list drop out.
 2. Sets with a rare shingle in common meet in the cell of that list's smallest
    set.  Inside a cell, inverted lists of whole sets answer which members share
    at least T shingles with a query: short lists are merged, and what is left is
@@ -29,7 +29,8 @@ from rivulet.session import materialize
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_CELLS, _SLICES = 22, 64
+_CELLS, _SLICES = 20, 16
+_SPARE = 3  # percent of a set that is listed beyond what one shared shingle needs
 _WORDS = Memo(lambda word: int.from_bytes(blake2b(word, digest_size=8).digest(), "little"), 300_000)
 
 
@@ -101,8 +102,8 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     yield doc, mark, None, 0, []
                     continue
                 node = int.from_bytes(blake2b(own.tobytes(), digest_size=8).digest(), "little", signed=True)
-                # A similar set misses at most this many of the shingles, less one.
-                listed = len(own) - -(-percent * len(own) // 100) + 1
+                # A similar set misses all but one of this many at most, so it shares one more than are spare.
+                listed = len(own) - -(-percent * len(own) // 100) + 1 + _SPARE * len(own) // 100
                 order = np.lexsort((own, level.value[own >> np.uint64(64 - _CELLS)]))
                 yield doc, mark, node, len(own), own[order[:listed]].view(np.int64)
 
@@ -115,7 +116,7 @@ class Lists:
     """Inverted lists over the shingle sets of a cell."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.size = np.array([len(s) for s in sets])
+        self.sets, self.size = sets, np.array([len(s) for s in sets])
         every = np.concatenate(sets)
         order = np.argsort(every, kind="stable")
         self.member = np.repeat(np.arange(len(sets)), self.size)[order]
@@ -139,12 +140,10 @@ class Lists:
         found, shared = np.unique(self.member[lists + np.arange(len(lists))], return_counts=True)
         enough = shared >= least - long
         found, shared = found[enough], shared[enough]
-        for i in at[short:]:
-            if not len(found):
-                break
-            ids = self.member[self.start[i] : self.end[i]]
-            place = np.searchsorted(ids, found)
-            shared += (place < len(ids)) & (ids[np.minimum(place, len(ids) - 1)] == found)
+        probes = np.sort(self.shingle[at[short:]])
+        for i, member in enumerate(found):
+            own = self.sets[member]
+            shared[i] += np.count_nonzero(own[np.minimum(np.searchsorted(own, probes), len(own) - 1)] == probes)
         return found[100 * shared >= percent * (len(query) + self.size[found] - shared)]
 
 
@@ -202,17 +201,17 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, part_shing
     shingles of a cell.
     """
     signed = materialize(signatures(docs, size, percent))
-    sets = signed.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "mark")).alias("row"), F.first("n").alias("n"), F.first("rare").alias("rare")
-    )
-    listed = materialize(sets.select("node", "n", F.explode("rare").alias("shingle")))
-    lists = listed.groupBy("shingle").agg(F.min(F.struct("n", "node")).alias("first"), F.count("*").alias("members"))
-    lists = lists.where("members > 1").select("shingle", F.col("first.node").alias("cell"))
-    member = materialize(listed.join(lists, "shingle").select("cell", "node", "n").distinct())
+    listed = signed.where("node is not null").select("node", "n", F.explode("rare").alias("shingle"))
+    lists = listed.groupBy("shingle").agg(F.min(F.struct("n", "node")).alias("first"), F.min("node").alias("a"), F.max("node").alias("b"))
+    lists = lists.where("a < b").select("shingle", F.col("first.node").alias("cell"))
+    member = materialize(listed.join(lists, "shingle").groupBy("cell", "node", "n").agg(F.count("*").alias("shared")))
+    enough = member.groupBy("node", "n").agg(F.sum("shared").alias("all")).where(F.col("all") > F.floor(F.col("n") * _SPARE / 100))
+    member = materialize(member.join(enough.select("node"), "node").select("cell", "node", "n"))
 
     parts = F.ceil(F.sum("n") / part_shingles).cast("int").alias("parts")
     parts = member.groupBy("cell").agg(parts, F.count("*").alias("members")).where("members > 1").drop("members")
-    wanted = sets.select("node", "row.*").join(member.select("node").distinct(), "node").withColumnRenamed("doc_id", "id")
+    wanted = signed.select("node", "doc_id", "mark").join(member.join(parts, "cell").select("node").distinct(), "node")
+    wanted = wanted.groupBy("node").agg(F.min(F.struct("doc_id", "mark")).alias("row")).select("node", F.col("row.doc_id").alias("id"), "row.mark")
     same = F.col("id").eqNullSafe(F.col("doc_id").cast("long")) & (F.col("mark") == F.xxhash64("text"))
     texts = materialize(docs.select("doc_id", "text").join(wanted, same).select("node", "text"))
 

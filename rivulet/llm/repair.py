@@ -63,18 +63,22 @@ def compress(ids: np.ndarray, least: int = 32, gain: float = 0.05) -> Grammar:
     while len(seq) > 1:
         keys = seq[:-1].astype(np.uint64) << np.uint64(32) | seq[1:]
         cells = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _CELLS)).astype(np.int64)
-        often = np.flatnonzero(np.bincount(cells, minlength=1 << _CELLS)[cells] >= least)
-        found, rule, count = np.unique(keys[often], return_inverse=True, return_counts=True)
-        keep = count >= least
-        # Of overlapping pairs the more frequent one wins; ties go to the smaller pair.
-        order = np.empty(len(found), np.int64)
-        order[np.lexsort((-np.arange(len(found)), count))] = np.arange(1, len(found) + 1)
+        # A cell counts the pair that was written to it last; others in it wait for the next pass.
+        pair = np.zeros(1 << _CELLS, np.uint64)
+        pair[cells] = keys
+        own = pair[cells] == keys
+        count = np.bincount(cells[own], minlength=1 << _CELLS)
+        # Of overlapping pairs the more frequent one wins.
+        order = np.where(count >= least, count << _CELLS | np.arange(1 << _CELLS), 0)
         weight = np.zeros(len(seq) + 1, np.int64)
-        weight[often + 1] = np.where(keep, order, 0)[rule]
+        weight[1:-1] = order[cells] * own
         at = np.flatnonzero((weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
         if len(at) < max(1, gain * len(seq)):
             break
-        used, symbol = np.unique(keys[at], return_inverse=True)
+        used = np.flatnonzero(np.bincount(cells[at], minlength=1 << _CELLS))
+        number = np.zeros(1 << _CELLS, np.uint32)
+        number[used] = np.arange(len(used))
+        symbol, used = number[cells[at]], pair[used]
         new = np.stack([used >> np.uint64(32), used & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         span = lambda s: np.where(s < terminals, 1, np.append(spans, 1)[np.where(s < terminals, -1, s.astype(np.int64) - terminals)])
         spans = np.append(spans, span(new[:, 0]) + span(new[:, 1]))
