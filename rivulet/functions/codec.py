@@ -34,10 +34,22 @@ def parse_body(text: Column | str, schema: StructType = READING_SCHEMA) -> Colum
     """Parse JSON text into a struct under a declared schema.
 
     Field names are case-sensitive, a wrongly typed field is null on its own,
-    extra fields are ignored; text that is not a JSON object gives a struct of
-    nulls and empty or null text gives a null struct.
+    extra fields are ignored; text that is not exactly one JSON object gives a
+    null struct.
     """
-    return F.from_json(_col(text), schema)
+    t = _col(text)
+    return F.when(is_json_object(t), F.from_json(t, schema, STRICT_JSON))
+
+
+# Only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether text is one whole JSON object, with nothing missing or following; never null."""
+    t = _col(text)
+    whole = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.coalesce(whole & F.json_object_keys(t).isNotNull(), F.lit(False))
 
 
 def encode_row(*cols: Column | str) -> Column:

@@ -124,8 +124,8 @@ def window_features(readings: DataFrame, width_ns: int = WINDOW_NS, min_readings
         # spread of the magnitude, its relative variation, and the tilt of
         # the mean acceleration against the vertical axis.
         (F.col("w_max_magnitude") - F.col("w_min_magnitude")).alias("w_range_magnitude"),
-        (F.col("w_std_magnitude") / F.col("w_mean_magnitude")).alias("w_cv_magnitude"),
-        (F.col("w_mean_z") / F.col("w_mean_magnitude")).alias("w_tilt"),
+        F.try_divide("w_std_magnitude", "w_mean_magnitude").alias("w_cv_magnitude"),
+        F.try_divide("w_mean_z", "w_mean_magnitude").alias("w_tilt"),
     ).fillna(0.0)
     return out
 

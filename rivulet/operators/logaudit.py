@@ -86,13 +86,14 @@ def late_readings_report(messages: DataFrame, late_ns: int = LATE_NS) -> DataFra
         "Device",
         codec.nanos_exact("creation_ns").alias("created"),
         codec.nanos_exact("_seen_max").alias("seen_max"),
-        F.floor(codec.exact_diff("_seen_max", "creation_ns") / F.lit(1_000_000_000)).cast("long").alias("lateness_seconds"),
+        F.call_function("div", codec.exact_diff("_seen_max", "creation_ns"), F.lit(1_000_000_000).cast("decimal(38,0)")).cast("long").alias("lateness_seconds"),
     )
 
 
 def schema_drift_fields(messages: DataFrame, declared=READING_FIELDS) -> DataFrame:
     """Top-level body fields outside the declared schema: messages carrying them, first and last seen."""
-    keys = F.json_object_keys(codec.decode_body("body"))
+    text = codec.decode_body("body")
+    keys = F.when(codec.is_json_object(text), F.json_object_keys(text))
     fields = messages.select(F.explode(F.array_distinct(keys)).alias("field"), "enqueued_time")
     return (
         fields.where(~F.col("field").isin(list(declared)))
@@ -123,8 +124,8 @@ def bad_message_reason(body: Column | str = "body") -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     text = codec.decode_body(b)
-    parsed = F.from_json(text, READING_SCHEMA)
-    is_object = F.json_object_keys(text).isNotNull()
+    parsed = F.from_json(text, READING_SCHEMA, codec.STRICT_JSON)
+    is_object = codec.is_json_object(text)
     wrong = F.lit(False)
     for f in _INTEGER_FIELDS + _NUMBER_FIELDS + ("geolocation",):
         wrong = wrong | (_present(text, f) & parsed.getField(f).isNull())

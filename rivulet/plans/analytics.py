@@ -9,6 +9,7 @@ reading id.  Reports over the warehouse use its distinct rows with an id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet import configure
 from rivulet.session import materialize
@@ -151,12 +152,6 @@ def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     return logaudit.schema_drift_fields(_messages(spark, folder))
 
 
-def decode_hub_bodies_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    from rivulet.functions.codec import decode_body
-
-    return _messages(spark, folder).select(decode_body("body").alias("body"))
-
-
 # Reports over the landed lines.
 
 def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,10 +162,18 @@ def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the good lines as a table, write the bad ones to a quarantine table, and return that."""
+    import os
+
+    from rivulet import run_dir
     from rivulet.operators import lines
+    from rivulet.plans.ingest import landed
 
     configure(spark)
-    return lines.quarantine_lines(T.load(spark, folder, T.ACTIVITY_LINES))
+    out, rows = run_dir(spark, "quarantine_bad_lines"), T.load(spark, folder, T.ACTIVITY_LINES)
+    landed(lines.good_lines(rows).select(lines.parse_line(F.col("line")).alias("p")).select("p.*")).write.parquet(os.path.join(out, "landed"))
+    lines.quarantine_lines(rows).write.parquet(os.path.join(out, "quarantine"))
+    return spark.read.parquet(os.path.join(out, "quarantine"))
 
 
 # Reading the log from a position.

@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.streaming import snapshots
+
 
 def append_to_warehouse(
     df: DataFrame,
@@ -55,27 +57,21 @@ def export_table(spark: SparkSession, source_path: str, table: str, fmt: str = "
 class BatchExporter:
     """``foreachBatch`` function exporting each micro-batch once.
 
-    Exported batch ids are recorded in the ledger table ``<table>_batches``
-    after the rows are appended; a batch whose id is already recorded (a
-    replay after a failure or restart) is skipped.
+    A batch becomes the folder ``batch=<id>`` of the warehouse table in one
+    rename, so a batch that is replayed after a failure or restart finds its
+    rows there and writes nothing.
     """
 
-    def __init__(self, table: str, location: str, ledger_location: str, columns: list[str]):
+    def __init__(self, table: str, location: str, columns: list[str]):
         self.table = table
-        self.ledger = f"{table}_batches"
         self.location = location
-        self.ledger_location = ledger_location
         self.columns = columns
 
-    def _done(self, spark: SparkSession, batch_id: int) -> bool:
-        if not spark.catalog.tableExists(self.ledger):
-            return False
-        return spark.table(self.ledger).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self._done(spark, batch_id):
-            return
-        rows = append_to_warehouse(batch.select(*self.columns), self.table, location=self.location)
-        record = spark.createDataFrame([(int(batch_id), rows)], "batch_id long, rows long")
-        record.write.mode("append").format("parquet").option("path", self.ledger_location).saveAsTable(self.ledger)
+        spark, rows = batch.sparkSession, batch.select(*self.columns)
+        snapshots.commit_folder(rows, f"{self.location.rstrip('/')}/batch={int(batch_id)}")
+        if not spark.catalog.tableExists(self.table):
+            spark.catalog.createTable(
+                self.table, path=self.location, source="parquet", schema=rows.schema, recursiveFileLookup="true"
+            )
+        spark.catalog.refreshTable(self.table)

@@ -12,6 +12,8 @@ explicit choice (a new checkpoint), never a side effect.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,17 +40,18 @@ def stage_bodies(spark: SparkSession, source_dir: str, staging_root: str, rows_p
 class Publisher:
     """``foreachBatch`` function appending enveloped rows to a log folder."""
 
-    def __init__(self, log_path: str, num_partitions: int, key: str | None, body: str, max_messages_per_file: int):
+    def __init__(self, log_path: str, num_partitions: int, key: str | None, body: str, max_messages_per_file: int, name: str):
         self.log_path = log_path
         self.num_partitions = num_partitions
         self.key = key
         self.body = body
         self.max_messages_per_file = max_messages_per_file
+        self.name = name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         key = F.col(self.key) if self.key else None
         msgs = envelope(batch, F.col(self.body), key, self.num_partitions)
-        publish_batch(msgs, batch_id, self.log_path, self.max_messages_per_file)
+        publish_batch(msgs, batch_id, self.log_path, self.max_messages_per_file, self.name)
 
 
 def start_publisher(
@@ -63,7 +66,9 @@ def start_publisher(
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Publish a stream of rows (``body`` plus an optional key column) to the log."""
-    pub = Publisher(log_path, num_partitions, key, body, max_messages_per_file)
+    # The checkpoint numbers the batches, so it names the publisher too.
+    name = f"publisher-{sha256(checkpoint.encode()).hexdigest()[:16]}"
+    pub = Publisher(log_path, num_partitions, key, body, max_messages_per_file, name)
     return start_batch_sink(stream, pub, checkpoint, query_name=query_name)
 
 

@@ -21,11 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.schemas import LOG_SCHEMA
-
-# Beyond this many partitions a start position is applied as a join with a
-# broadcast position table instead of one predicate per partition.
-_MAX_INLINE_PARTITIONS = 512
-
+from rivulet.streaming import snapshots
 
 @dataclass(frozen=True)
 class StartPosition:
@@ -51,59 +47,39 @@ class StartPosition:
     def at_time(instant, inclusive: bool = True) -> "StartPosition":
         return StartPosition(kind="enqueued_time", instant=instant, inclusive=inclusive, default=None)
 
-    def predicate(self) -> Column | None:
-        """A filter on the position columns, or None when everything is read."""
-        if self.kind == "enqueued_time":
-            t = F.lit(self.instant).cast("timestamp")
-            return F.col("enqueued_time") >= t if self.inclusive else F.col("enqueued_time") > t
-        if self.kind not in ("offset", "sequence_number"):
-            raise ValueError(f"unknown start kind {self.kind!r}")
-        pos = F.col(self.kind)
-
-        def after(value: int) -> Column | None:
-            if value == -1:
-                return None  # the partition's beginning
-            return pos >= F.lit(value) if self.inclusive else pos > F.lit(value)
-
-        if not self.per_partition:
-            if self.default is None:
-                return F.lit(False)
-            return after(self.default)
-        terms = []
-        for p, v in sorted(self.per_partition.items()):
-            cond = F.col("partition") == F.lit(p)
-            a = after(v)
-            terms.append(cond if a is None else cond & a)
-        pred = terms[0]
-        for t in terms[1:]:
-            pred = pred | t
-        if self.default is not None:
-            listed = F.col("partition").isin(list(self.per_partition))
-            a = after(self.default)
-            rest = ~listed if a is None else (~listed & a)
-            pred = pred | rest
-        return pred
+    def after(self, value: Column) -> Column:
+        """Whether a row lies at or behind ``value``; -1 is the partition's beginning, null skips it."""
+        position = F.col(self.kind)
+        return (value == -1) | (position >= value if self.inclusive else position > value)
 
 
 def _apply_start(df: DataFrame, start: StartPosition | None) -> DataFrame:
+    """Keep what lies behind the start position, for any number of listed partitions."""
     if start is None:
         return df
-    if start.kind in ("offset", "sequence_number") and len(start.per_partition) > _MAX_INLINE_PARTITIONS:
-        spark = df.sparkSession
-        starts = spark.createDataFrame(
-            [(int(p), int(v)) for p, v in start.per_partition.items()], "partition int, _start long"
-        )
-        op = ">=" if start.inclusive else ">"
-        cond = F.expr(f"_start = -1 OR {start.kind} {op} _start")
-        # One row per log partition: bounded by the topic's partition count.
-        return df.join(F.broadcast(starts), "partition").where(cond).drop("_start")
-    pred = start.predicate()
-    return df if pred is None else df.where(pred)
+    if start.kind == "enqueued_time":
+        instant = F.lit(start.instant).cast("timestamp")
+        return df.where(F.col("enqueued_time") >= instant if start.inclusive else F.col("enqueued_time") > instant)
+    if start.kind not in ("offset", "sequence_number"):
+        raise ValueError(f"unknown start kind {start.kind!r}")
+    default = F.lit(start.default).cast("long")
+    if not start.per_partition:
+        return df if start.default == -1 else df.where(start.after(default))
+    # Nothing before the smallest start is wanted, which the scan can skip.
+    smallest = min(start.per_partition.values()) if start.default is None else min(start.default, *start.per_partition.values())
+    if smallest != -1:
+        df = df.where(F.col(start.kind) >= smallest)
+    starts = df.sparkSession.createDataFrame(
+        [(int(p), int(v)) for p, v in start.per_partition.items()], "_listed int, _start long"
+    )
+    found = df.join(starts, F.col("partition") == F.col("_listed"), "left")
+    value = F.when(F.col("_listed").isNull(), default).otherwise(F.col("_start"))
+    return found.where(start.after(value)).drop("_listed", "_start")
 
 
 def read_log(spark: SparkSession, path: str, start: StartPosition | None = None) -> DataFrame:
     """Batch read of a log folder from a start position."""
-    return _apply_start(spark.read.schema(LOG_SCHEMA).parquet(path), start)
+    return _apply_start(spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path), start)
 
 
 def stream_log(
@@ -119,7 +95,7 @@ def stream_log(
     checkpoint records which files were committed; a restart continues after
     them with nothing lost or repeated.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return _apply_start(reader.parquet(path), start)
@@ -168,27 +144,34 @@ def envelope(df: DataFrame, body: Column, key: Column | None, num_partitions: in
     )
 
 
-def publish_batch(batch: DataFrame, batch_id: int, path: str, max_messages_per_file: int) -> None:
-    """Append one micro-batch of enveloped messages to the log.
+def publish_batch(batch: DataFrame, batch_id: int, path: str, max_messages_per_file: int, publisher: str) -> None:
+    """Append one micro-batch of enveloped messages to the log, once.
 
-    Inside a log partition, offsets are ``batch_id * 2^31`` plus the
-    message's rank in the batch, so they rise with publish order, a replayed
-    batch gets the same offsets, and 2^31 messages per partition per batch fit.
-    The rank is a window over the log partition; a micro-batch is bounded by
-    the publisher's admission cap, so one partition's share of it is bounded
-    too.  Sequence numbers equal offsets; the enqueue time is the publish time.
+    The batch becomes the folder ``<publisher>-<batch_id>`` of the log in one
+    rename, so a replayed batch finds it there and writes nothing.  Offsets
+    continue after the largest one of each log partition, whoever wrote it;
+    one publisher may write to a log at a time.  Sequence numbers equal
+    offsets, and the enqueue time is the publish time.
     """
-    w = Window.partitionBy("partition").orderBy("_arrival")
-    positioned = (
-        batch.withColumn("_arrival", F.monotonically_increasing_id())
-        .withColumn("offset", F.lit(int(batch_id) << 31) + F.row_number().over(w) - F.lit(1))
-        .select(
-            "body",
-            "partition",
-            "offset",
-            F.col("offset").alias("sequence_number"),
-            F.current_timestamp().alias("enqueued_time"),
-            "partition_key",
-        )
+    spark = batch.sparkSession
+    target = f"{path.rstrip('/')}/{publisher}-{int(batch_id)}"
+    if snapshots.exists(spark, target):
+        return
+    rows = batch.withColumn("_arrival", F.monotonically_increasing_id())
+    if snapshots.exists(spark, path):
+        # One row per log partition.
+        ends = read_log(spark, path).groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
+        rows = rows.join(ends, "partition", "left")
+    else:
+        rows = rows.withColumn("_next", F.lit(None).cast("long"))
+    rank = F.row_number().over(Window.partitionBy("partition").orderBy("_arrival"))
+    offset = F.coalesce("_next", F.lit(0)) + rank - 1
+    positioned = rows.withColumn("offset", offset).select(
+        "body",
+        "partition",
+        "offset",
+        F.col("offset").alias("sequence_number"),
+        F.current_timestamp().alias("enqueued_time"),
+        "partition_key",
     )
-    positioned.write.mode("append").option("maxRecordsPerFile", int(max_messages_per_file)).parquet(path)
+    snapshots.commit_folder(positioned, target, max_messages_per_file)

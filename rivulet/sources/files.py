@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rivulet.functions.schemas import ACTIVITY_DDL, CORRUPT_COLUMN
+from rivulet.functions.codec import STRICT_JSON
+from rivulet.functions.schemas import ACTIVITY_DDL, ACTIVITY_TIMESTAMP, CORRUPT_COLUMN
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -38,6 +39,8 @@ def json_stream(
         spark.readStream.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+        .option("timestampFormat", ACTIVITY_TIMESTAMP)
+        .options(**STRICT_JSON)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

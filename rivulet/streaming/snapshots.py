@@ -71,7 +71,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def commit_folder(df: DataFrame, final_path: str) -> bool:
+def commit_folder(df: DataFrame, final_path: str, max_records_per_file: int = 0) -> bool:
     """Write ``df`` to ``final_path`` all at once, unless it is already there.
 
     The rows go to a hidden attempt folder beside the target (ignored by
@@ -83,13 +83,17 @@ def commit_folder(df: DataFrame, final_path: str) -> bool:
 
     spark = df.sparkSession
     fs, final, jvm = _fs(spark, final_path)
-    if fs.exists(final):
+    done = jvm.org.apache.hadoop.fs.Path(final, "_SUCCESS")
+    if fs.exists(done):
         return False
+    if fs.exists(final):
+        raise OSError(f"{final_path} exists but was never completed; move it away to write it again")
     parent = final.getParent()
+    fs.mkdirs(parent)
     attempt = jvm.org.apache.hadoop.fs.Path(parent, f"_attempt-{final.getName()}-{uuid.uuid4().hex[:8]}")
-    df.write.mode("errorifexists").parquet(attempt.toString())
+    df.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records_per_file)).parquet(attempt.toString())
     if not fs.rename(attempt, final):
-        if fs.exists(final):
+        if fs.exists(done):
             return False  # another attempt committed first
         raise OSError(f"could not commit {final_path}")
     return True

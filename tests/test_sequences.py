@@ -75,3 +75,14 @@ def test_neighbourhood_matches_single_range_window(spark):
     expected = df.select("*", F.sum("v").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("n"))
     got = neighbourhood(df, "k", "t", 30, {"s": F.sum("v"), "n": F.count(F.lit(1))}, target_rows=15)
     assert rows_of(got.select(*expected.columns)) == rows_of(expected)
+
+
+def test_positions_are_complete_when_keys_tie(spark):
+    from rivulet.operators.ordering import with_positions
+
+    n = 300_000
+    rows = spark.range(n, numPartitions=7).select((F.col("id") % 3).alias("k"), F.repeat(F.lit("x"), 50).alias("payload"))
+    found = with_positions(rows, [F.col("k").desc()], partitions=16)
+    low, high, count = found.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
+    assert (low, high, count) == (1, n, n)
+    assert found.where("k = 2").agg(F.max("pos")).first()[0] == n // 3

@@ -141,7 +141,7 @@ def test_warehouse_append_is_not_idempotent(spark, scratch):
 
 def test_batch_exporter_skips_replayed_batch(spark, scratch):
     df = spark.createDataFrame([(1,), (2,)], "a int")
-    ex = export.BatchExporter("wh_batches_test", os.path.join(scratch, "d"), os.path.join(scratch, "l"), ["a"])
+    ex = export.BatchExporter("wh_batches_test", os.path.join(scratch, "d"), ["a"])
     ex(df, 0)
     ex(df, 0)
     ex(df, 1)
@@ -225,3 +225,38 @@ def test_batch_table_compacts_while_appending(spark, scratch):
     app(spark.createDataFrame([(4, 0)], "b int, i int"), 4)
     after = sorted(map(tuple, batchtable.read_table(spark, root).collect()))
     assert after == sorted(before + [(4, 0)])
+
+
+@pytest.mark.parametrize("listed", [10, 512, 2000])
+def test_start_positions_of_any_number_of_partitions(spark, scratch, listed):
+    rows = spark.range(6000).selectExpr(
+        "cast('b' as binary) body", "cast(id % 3000 as int) partition", "id div 3000 offset", "id div 3000 sequence_number",
+        "timestamp_seconds(0) enqueued_time", "cast(null as string) partition_key",
+    )
+    rows.write.parquet(os.path.join(scratch, "log"))
+    starts = {p: 1 for p in range(listed)}
+    count = lambda default: read_log(spark, os.path.join(scratch, "log"), StartPosition("offset", starts, default)).count()
+    assert count(None) == listed
+    assert count(-1) == listed + 2 * (3000 - listed)
+
+
+def test_publishers_never_share_offsets_and_replays_write_nothing(spark, scratch):
+    from rivulet.sources.eventlog import envelope, publish_batch
+
+    log = os.path.join(scratch, "log")
+    messages = envelope(spark.range(1000).selectExpr("cast(id as string) body"), F.col("body"), None, 4)
+    for publisher, batch in (("a", 0), ("a", 0), ("a", 1), ("b", 0)):
+        publish_batch(messages, batch, log, 100, publisher)
+    found = read_log(spark, log)
+    assert found.count() == found.select("partition", "offset").distinct().count() == 3000
+
+
+def test_cut_bodies_have_no_fields(spark):
+    from rivulet.functions import codec
+
+    whole = '{"Device": "d", "geolocation": {"city": "c", "country": "k"}, "x": 1.5}'
+    texts = [(whole[:i],) for i in range(len(whole))] + [(whole + " {}",), (whole + "x",), (whole.replace('"', "'"),), (f"[{whole}]",)]
+    parsed = spark.createDataFrame(texts, "t string").select(codec.parse_body("t").alias("r"))
+    assert parsed.where("r.Device is not null or r.x is not null or r.geolocation is not null").count() == 0
+    typed = spark.createDataFrame([('{"Device": "d", "x": "NaN", "Index": "7"}',)], "t string").select(codec.parse_body("t").alias("r"))
+    assert typed.select("r.Device", "r.x", "r.Index").first() == ("d", None, None)
