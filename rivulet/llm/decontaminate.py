@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
-LEAKS = "n_words long, spans array<int>, items array<long>"
+LEAKS = "n_words long, n_hit long, spans array<int>, items array<long>"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -129,7 +129,7 @@ class SuffixAutomaton:
 
 
 def leaks(text: Column, benchmark: DataFrame, window: int = 10, block: int = 1_000_000) -> Column:
-    """What ``text`` shares with ``benchmark`` (item_id, text): word count, leaked ranges, item ids.
+    """What ``text`` shares with ``benchmark`` (item_id, text): words, leaked words, their ranges, item ids.
 
     Items are taken in blocks of about ``block`` words; each block becomes an
     automaton of its own, so neither the session nor a task holds more than one
@@ -155,8 +155,10 @@ def _scan(text: Column, before: Column | None, items: list, window: int) -> Colu
             for body, known, named in zip(*batch):
                 own = words(body)
                 spans, names = automaton.leaks(own)
-                rows.append((len(own), union([*spans, *known]) if len(known) else spans, [*names.union(named)]))
-            yield pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+                if len(known):
+                    spans = union([*spans, *known])
+                rows.append((len(own), sum(spans[1::2]) - sum(spans[::2]), spans, [*names.union(named)]))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
 
     if before is None:
         return scan(text, F.array().cast("array<int>"), F.array().cast("array<long>"))
@@ -174,12 +176,6 @@ def union(spans: list[int]) -> list[int]:
     return out
 
 
-def hit_words(found: Column) -> Column:
-    """Number of words inside the leaked ranges of ``leaks``."""
-    signed = F.transform(found["spans"], lambda x, i: F.when(i % 2 == 1, x).otherwise(-x).cast("long"))
-    return F.aggregate(signed, F.lit(0).cast("long"), lambda a, x: a + x)
-
-
 @F.pandas_udf(StringType())
 def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Texts without the words of flat word ranges, from first to last letter."""
@@ -203,7 +199,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, most:
     """
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     rows = rows.withColumn("found", leaks(F.col("doc.text"), benchmark, window))
-    rows = rows.where(hit_words(F.col("found")) <= most * F.col("found.n_words"))
+    rows = rows.where(F.col("found.n_hit") <= most * F.col("found.n_words"))
     clean = F.when(F.size("found.spans") > 0, without("doc.text", "found.spans")).otherwise(F.col("doc.text"))
     return rows.select("doc", clean.alias("clean")).select(
         *(F.col("clean").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)

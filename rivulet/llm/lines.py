@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from rivulet.session import materialize
 
-_DOC = Window.partitionBy("doc").orderBy("i")
-
 
 def _ranked(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``rows`` whose values occur more than once, with ``rank``, which rises with the values."""
@@ -40,7 +38,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     ids = F.filter(ids, lambda x: x["some"])
     rows = docs.select("doc_id", _doc().alias("doc"), ids.alias("ids")).where(F.size("ids") > 0)
     rows = rows.dropDuplicates(["doc"]).select("doc_id", "doc", F.posexplode("ids").alias("i", "l")).select("doc_id", "doc", "i", "l.*")
-    end = F.sum("words").over(_DOC)
+    end = F.sum("words").over(Window.partitionBy("doc").orderBy("i"))
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("words")).drop("some", "words")
 
 

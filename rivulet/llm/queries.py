@@ -76,10 +76,9 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load(spark, sf_dir, "documents")
     found = docs.select("doc_id", decontaminate.leaks(F.col("text"), load(spark, sf_dir, "benchmark")).alias("f"))
     names = F.array_join(F.array_sort(F.transform("f.items", lambda i: i.cast("string"))), ",")
-    hit = decontaminate.hit_words(F.col("f"))
     return found.select(
-        "doc_id", "f.n_words", hit.alias("n_hit"), F.size("f.items").cast("long").alias("n_items"),
-        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+        "doc_id", "f.n_words", "f.n_hit", F.size("f.items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (F.col("f.n_hit") > 0).alias("contaminated"),
     )
 
 
