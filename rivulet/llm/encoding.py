@@ -28,14 +28,26 @@ class Memo(dict):
     """Remembers ``compute(key)`` for short keys within a bounded memory.
 
     When the young generation is full it becomes the old one; keys still in use
-    move back on their next lookup.
+    move back on their next lookup.  Worker processes outlive their tasks, so the
+    first miss of one operator frees what the others remember.
     """
 
+    every: list[Memo] = []
+    active = ""
+
     def __init__(self, compute, limit: int):
         super().__init__()
         self.compute, self.limit, self.old = compute, limit, {}
+        self.operator = compute.__module__
+        Memo.every.append(self)
 
     def __missing__(self, key: str):
+        if Memo.active != self.operator:
+            Memo.active = self.operator
+            for other in Memo.every:
+                if other.operator != self.operator:
+                    other.clear()
+                    other.old = {}
         value = self.old.get(key)
         if value is None:
             value = self.compute(key)
@@ -87,7 +99,7 @@ class TextEncoder:
     ``units`` bounds the distinct units remembered per process.
     """
 
-    def __init__(self, tokenizer_file: str, units: int = 800_000):
+    def __init__(self, tokenizer_file: str, units: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
