@@ -14,12 +14,11 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FOLD = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
-LEAKS = "n_words long, n_hit long, spans array<int>, items array<long>"
+LEAKS = "n_words long, n_hit long, spans array<int>, items array<long>, clean string"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -129,7 +128,10 @@ class SuffixAutomaton:
 
 
 def leaks(text: Column, benchmark: DataFrame, window: int = 10, block: int = 1_000_000) -> Column:
-    """What ``text`` shares with ``benchmark`` (item_id, text): words, leaked words, their ranges, item ids.
+    """What ``text`` shares with ``benchmark`` (item_id, text).
+
+    A struct of the number of words and of leaked words, their ranges, the item
+    ids, and the text without leaked words, which is null where none are.
 
     Items are taken in blocks of about ``block`` words; each block becomes an
     automaton of its own, so neither the session nor a task holds more than one
@@ -137,16 +139,18 @@ def leaks(text: Column, benchmark: DataFrame, window: int = 10, block: int = 1_0
     without words matches nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null")
-    found, held, size = None, [], 0
+    found, held, size = (F.array().cast("array<int>"), F.array().cast("array<long>")), [], 0
     for item, body in items.toLocalIterator(prefetchPartitions=False):
+        if size >= block:
+            step = _scan(held, window)(text, *found)
+            found, held, size = (step["spans"], step["items"]), [], 0
         held.append((item, words(body)))
         size += len(held[-1][1])
-        if size >= block:
-            found, held, size = _scan(text, found, held, window), [], 0
-    return _scan(text, found, held, window) if held or found is None else found
+    # Else a filter on the result would scan every text a second time.
+    return _scan(held, window).asNondeterministic()(text, *found)
 
 
-def _scan(text: Column, before: Column | None, items: list, window: int) -> Column:
+def _scan(items: list, window: int):
     @F.pandas_udf(LEAKS)
     def scan(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         automaton = SuffixAutomaton(items, window)
@@ -157,12 +161,11 @@ def _scan(text: Column, before: Column | None, items: list, window: int) -> Colu
                 spans, names = automaton.leaks(own)
                 if len(known):
                     spans = union([*spans, *known])
-                rows.append((len(own), sum(spans[1::2]) - sum(spans[::2]), spans, [*names.union(named)]))
-            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
+                clean = without(body, spans) if spans else None
+                rows.append((len(own), sum(spans[1::2]) - sum(spans[::2]), spans, [*names.union(named)], clean))
+            yield pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items", "clean"])
 
-    if before is None:
-        return scan(text, F.array().cast("array<int>"), F.array().cast("array<long>"))
-    return scan(text, before["spans"], before["items"])
+    return scan
 
 
 def union(spans: list[int]) -> list[int]:
@@ -176,19 +179,14 @@ def union(spans: list[int]) -> list[int]:
     return out
 
 
-@F.pandas_udf(StringType())
-def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without the words of flat word ranges, from first to last letter."""
-
-    def cut(text: str, ranges) -> str:
-        at = [m.span() for m in _WORD.finditer(text)]
-        kept, end = [], 0
-        for a, b in zip(ranges[::2], ranges[1::2]):
-            kept.append(text[end : at[a][0]])
-            end = at[b - 1][1]
-        return "".join(kept) + text[end:]
-
-    return pd.Series([cut(t, s) if t is not None and len(s) else t for t, s in zip(texts, spans)], dtype=object)
+def without(text: str, spans: list[int]) -> str:
+    """``text`` without the words of flat word ranges, from first to last letter."""
+    at = [m.span() for m in _WORD.finditer(text)]
+    kept, end = [], 0
+    for a, b in zip(spans[::2], spans[1::2]):
+        kept.append(text[end : at[a][0]])
+        end = at[b - 1][1]
+    return "".join(kept) + text[end:]
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, most: float = 0.5) -> DataFrame:
@@ -200,7 +198,5 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, most:
     rows = docs.select(F.struct(*docs.columns).alias("doc"))
     rows = rows.withColumn("found", leaks(F.col("doc.text"), benchmark, window))
     rows = rows.where(F.col("found.n_hit") <= most * F.col("found.n_words"))
-    clean = F.when(F.size("found.spans") > 0, without("doc.text", "found.spans")).otherwise(F.col("doc.text"))
-    return rows.select("doc", clean.alias("clean")).select(
-        *(F.col("clean").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)
-    )
+    clean = F.coalesce("found.clean", "doc.text")
+    return rows.select(*((clean if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
