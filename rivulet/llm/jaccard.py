@@ -31,7 +31,7 @@ _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _CELLS, _SLICES = 20, 16
 _SPARE = 3  # percent of a set that is listed beyond what one shared shingle needs
-_WORDS = Memo(lambda word: int.from_bytes(blake2b(word, digest_size=8).digest(), "little"), 300_000)
+_WORDS = Memo(lambda word: int.from_bytes(blake2b(word, digest_size=8).digest(), "little"), 150_000)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -191,7 +191,7 @@ def _search(placed: DataFrame, size: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(lambda b: _batches(rows(b), schema), "cell long, a long, b long")
 
 
-def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, part_shingles: int = 4_000_000) -> DataFrame:
+def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, part_shingles: int = 2_000_000) -> DataFrame:
     """doc_id, n_shingles and component_id of ``docs`` (doc_id, text).
 
     Two documents link when their sets of ``size``-word shingles share at least
