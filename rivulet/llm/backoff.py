@@ -14,6 +14,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +28,23 @@ _CHUNK = "chunk long, doc_ids array<long>, lengths array<long>, words long, voca
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Sorted 64-bit values as their differences, byte by byte, which compresses well."""
-    steps = np.diff(values, prepend=np.uint64(0))
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers compressed with their lowest bytes first, then their next ones, and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes as their differences."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
 
 def _chunks(docs: DataFrame, size: int) -> DataFrame:
@@ -43,11 +53,10 @@ def _chunks(docs: DataFrame, size: int) -> DataFrame:
     def row(number: int, held: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
         vocabulary, text = np.unique(np.concatenate([w for _, w in held]), return_inverse=True)
         lengths = [len(w) for _, w in held]
-        planes = np.ascontiguousarray(text.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([number]), "doc_ids": pa.array([[d for d, _ in held]], pa.list_(pa.int64())),
             "lengths": pa.array([lengths], pa.list_(pa.int64())), "words": pa.array([sum(lengths)], pa.int64()),
-            "vocabulary": [_packed(vocabulary)], "text": [planes.tobytes()],
+            "vocabulary": [_packed_keys(vocabulary)], "text": [_packed(text.astype(np.uint32))],
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +82,7 @@ def _places(lengths: list[int] | np.ndarray) -> np.ndarray:
 
 def _ngrams(vocabulary: bytes, text: bytes, lengths: list[int] | np.ndarray, order: int) -> list[np.ndarray]:
     """Hashes of the 1-grams, 2-grams, ... that end at each word; 0 where a document has too few words."""
-    planes = np.frombuffer(text, np.uint8).reshape(4, -1)
-    word = _unpacked(vocabulary)[np.ascontiguousarray(planes.T).view(np.uint32).ravel()]
+    word = _unpacked_keys(vocabulary)[_unpacked(text, np.uint32)]
     grams = [word * _MIX]
     for n in range(1, order):
         mixed = (np.roll(grams[-1], 1) ^ np.uint64(n)) * _MIX
@@ -113,7 +121,7 @@ def score_documents(
                     for i, (a, b) in enumerate(zip(at, at[1:])):
                         yield pa.RecordBatch.from_pydict({
                             "table": pa.array([i]), "n": pa.array([n]), "chunk": pa.array([chunk]),
-                            "keys": [_packed(keys[a:b])], "counts": [counts[a:b].astype(np.uint32).tobytes()],
+                            "keys": [_packed_keys(keys[a:b])], "counts": [_packed(counts[a:b].astype(np.uint32))],
                         })
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +131,7 @@ def score_documents(
                 if (table, n) != place:
                     yield from added(place, held)
                     place, held = (table, n), []
-                held.append((chunk, _unpacked(keys), np.frombuffer(counts, np.uint32)))
+                held.append((chunk, _unpacked_keys(keys), _unpacked(counts, np.uint32)))
         yield from added(place, held)
 
     def added(place: tuple[int, int] | None, asked: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -134,17 +142,15 @@ def score_documents(
         end = 0
         for chunk, own, _ in asked:
             start, end = end, end + len(own)
-            planes = np.ascontiguousarray(counts[start:end].view(np.uint8).reshape(-1, 8).T)
             yield pa.RecordBatch.from_pydict({
-                "chunk": pa.array([chunk]), "table": pa.array([place[0]]), "n": pa.array([place[1]]), "counts": [planes.tobytes()],
+                "chunk": pa.array([chunk]), "table": pa.array([place[0]]), "n": pa.array([place[1]]), "counts": [_packed(counts[start:end])],
             })
 
     def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row, found = chunk.iloc[0], []
         answers, lengths = answers.sort_values(["n", "table"]), np.asarray(row["lengths"], np.int64)
         for n, grams in enumerate(_ngrams(row["vocabulary"], row["text"], lengths, order)):
-            planes = [np.frombuffer(c, np.uint8).reshape(8, -1) for c in answers["counts"][answers["n"] == n]]
-            counts = np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(np.uint64).ravel()
+            counts = np.concatenate([_unpacked(c, np.uint64) for c in answers["counts"][answers["n"] == n]])
             found.append(counts[np.unique(grams, return_inverse=True)[1]].astype(float))
         ends, place = np.cumsum(lengths), _places(lengths)
         logs = np.log(found[0] / max(1, total))
