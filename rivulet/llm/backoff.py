@@ -23,6 +23,7 @@ from rivulet.llm.encoding import Memo
 from rivulet.session import materialize
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BITS = 56
 _WORDS = Memo(lambda word: int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little"), 300_000)
 _CHUNK = "chunk long, doc_ids array<long>, lengths array<long>, words long, vocabulary binary, text binary"
 
@@ -51,12 +52,16 @@ def _chunks(docs: DataFrame, size: int) -> DataFrame:
     """Documents as word numbers into a vocabulary of word hashes, about ``size`` words a row."""
 
     def row(number: int, held: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
-        vocabulary, text = np.unique(np.concatenate([w for _, w in held]), return_inverse=True)
+        vocabulary, text, count = np.unique(np.concatenate([w for _, w in held]), return_inverse=True, return_counts=True)
+        # Frequent words get small numbers, which take less room.
+        order = np.argsort(-count, kind="stable")
+        number_of = np.empty(len(order), np.uint32)
+        number_of[order] = np.arange(len(order))
         lengths = [len(w) for _, w in held]
         return pa.RecordBatch.from_pydict({
             "chunk": pa.array([number]), "doc_ids": pa.array([[d for d, _ in held]], pa.list_(pa.int64())),
             "lengths": pa.array([lengths], pa.list_(pa.int64())), "words": pa.array([sum(lengths)], pa.int64()),
-            "vocabulary": [_packed_keys(vocabulary)], "text": [_packed(text.astype(np.uint32))],
+            "vocabulary": [_packed(vocabulary[order])], "text": [_packed(number_of[text])],
         })
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,19 +86,22 @@ def _places(lengths: list[int] | np.ndarray) -> np.ndarray:
 
 
 def _ngrams(vocabulary: bytes, text: bytes, lengths: list[int] | np.ndarray, order: int) -> list[np.ndarray]:
-    """Hashes of the 1-grams, 2-grams, ... that end at each word; 0 where a document has too few words."""
-    word = _unpacked_keys(vocabulary)[_unpacked(text, np.uint32)]
+    """Hashes of the 1-grams, 2-grams, ... that end at each word; 0 where a document has too few words.
+
+    Of 10**13 different n-grams, one in 7,000 shares its 56 bits with another.
+    """
+    word = _unpacked(vocabulary, np.uint64)[_unpacked(text, np.uint32)]
     grams = [word * _MIX]
     for n in range(1, order):
         mixed = (np.roll(grams[-1], 1) ^ np.uint64(n)) * _MIX
         grams.append(((mixed ^ mixed >> np.uint64(31)) + word) * _MIX)
     place = _places(lengths)
-    return [np.where(place >= n, g, np.uint64(0)) for n, g in enumerate(grams)]
+    return [np.where(place >= n, g >> np.uint64(64 - _BITS), np.uint64(0)) for n, g in enumerate(grams)]
 
 
 def _tables(keys: np.ndarray, tables: int) -> np.ndarray:
     """Where each of ``tables`` equal ranges of hashes begins in sorted ``keys``, and the end."""
-    edges = np.array([(i << 64) // tables for i in range(tables)], np.uint64)
+    edges = np.array([(i << _BITS) // tables for i in range(tables)], np.uint64)
     return np.append(np.searchsorted(keys, edges), len(keys))
 
 
