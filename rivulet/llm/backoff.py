@@ -106,7 +106,7 @@ def _tables(keys: np.ndarray, tables: int) -> np.ndarray:
 
 
 def score_documents(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, least: int = 2, chunk_words: int = 2_000_000
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, least: int = 2, chunk_words: int = 2_500_000
 ) -> DataFrame:
     """doc_id, n_words, log_score and mean_log_score of ``docs`` (doc_id, text).
 
