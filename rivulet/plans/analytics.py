@@ -52,6 +52,12 @@ def kmeans_motion_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return motion.kmeans(motion.kmeans_points(_warehouse(spark, folder)), k=7, max_rounds=100)
 
 
+def reconcile_warehouse_with_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that the warehouse table lacks, has changed, holds twice, or alone holds."""
+    log = readings(_messages(spark, folder))
+    return warehouse.reconcile(log, T.load(spark, folder, T.FLAT_READINGS))
+
+
 # Reports over the readings of the log.
 
 def motion_outliers(spark: SparkSession, folder: str) -> DataFrame:
