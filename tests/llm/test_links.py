@@ -30,7 +30,8 @@ def test_components_of_a_chain(spark):
 @pytest.mark.parametrize("part", [4_000_000, 300])
 def test_similar_documents(docs, texts, part):
     rows = [(d, t) for d, t in texts if d != 5 and d is not None]
-    sets = {d: {tuple((t or "").lower().split()[i : i + 3]) for i in range(max(1, len((t or "").split()) - 2))} - {()} for d, t in rows}
+    words = {d: (t or "").lower().split() for d, t in rows}
+    sets = {d: {tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} - {()} for d, w in words.items()}
     linked = lambda a, b: bool(sets[a]) and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
     label = _smallest(list(sets), linked)
     found = jaccard.link_documents(docs.where("doc_id <> 5"), size=3, percent=90, part_shingles=part).collect()
