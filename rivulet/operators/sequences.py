@@ -114,19 +114,19 @@ def add_adaptive_bucket(
 ) -> DataFrame:
     """Add ``name``: a bucket number non-decreasing in ``t`` within each key.
 
-    Each key's time span is cut into pieces expected to hold about
-    ``target_rows`` of its rows (width = span x target / rows), so a key with
-    a third of all rows gets proportionally more, narrower buckets and every
-    group stays bounded.  The per-key statistics have one row per key; they
+    Each key's time is cut into pieces expected to hold about ``target_rows``
+    of its rows, so a key with a third of all rows gets proportionally more,
+    narrower buckets and every group stays bounded.  The width follows the span
+    of the middle half of the rows, which a few wild clocks don't stretch.  The per-key statistics have one row per key; they
     are broadcast only when their row count is under ``BROADCAST_KEYS``,
     otherwise joined normally (adaptive execution splits a skewed key).
     ``keep_geometry`` keeps each row's bucket origin ``_t0`` and width ``_w``.
     """
-    span = (F.col("_t1").cast("decimal(38,0)") - F.col("_t0").cast("decimal(38,0)") + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(int(min_width)).cast("long"), F.ceil(span * F.lit(float(target_rows)) / F.col("_n")).cast("long"))
+    span = F.col("_q")[1].cast("double") - F.col("_q")[0].cast("double") + F.lit(1.0)
+    width = F.greatest(F.lit(int(min_width)).cast("long"), F.ceil(span * F.lit(2.0 * target_rows) / F.col("_n")).cast("long"))
     stats = (
         df.groupBy(*keys)
-        .agg(F.min(t).alias("_t0"), F.max(t).alias("_t1"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.min(t).alias("_t0"), F.percentile_approx(t, [0.25, 0.75], 1000).alias("_q"), F.count(F.lit(1)).alias("_n"))
         .select(*keys, "_t0", width.alias("_w"))
     )
     side = F.broadcast(stats) if stats.count() <= BROADCAST_KEYS else stats

@@ -19,9 +19,13 @@ from rivulet.operators.readings import distinct_rows, readings, warehouse_readin
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The log's canonical readings, parsed and deduplicated once per report."""
-    configure(spark)
-    return materialize(readings(T.load(spark, folder, T.HUB_MESSAGES)))
+    """The log's canonical readings, for reports that scan them once."""
+    return readings(_messages(spark, folder))
+
+
+def _stored_readings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The given columns of the readings, parsed and deduplicated once for reports with several branches."""
+    return materialize(_readings(spark, folder).select(*columns or "*"))
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +65,7 @@ def reconcile_warehouse_with_log(spark: SparkSession, folder: str) -> DataFrame:
 # Reports over the readings of the log.
 
 def motion_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return motion.motion_outliers(_readings(spark, folder))
+    return motion.motion_outliers(_stored_readings(spark, folder))
 
 
 def exact_distinct_devices_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +73,15 @@ def exact_distinct_devices_by_country(spark: SparkSession, folder: str) -> DataF
 
 
 def index_gaps_per_device(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.index_gaps_per_device(_readings(spark, folder))
+    return devices.index_gaps_per_device(_stored_readings(spark, folder, "Device", "Index"))
 
 
 def index_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.index_conflicts(_readings(spark, folder))
+    return devices.index_conflicts(_stored_readings(spark, folder, "Device", "Index", "id"))
 
 
 def clock_skew_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.clock_skew_by_device(_readings(spark, folder))
+    return devices.clock_skew_by_device(_stored_readings(spark, folder, "Device", "arrival_ms", "creation_ns"))
 
 
 def arrival_latency_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,15 +117,15 @@ def sliding_motion_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.activity_sessions(_readings(spark, folder))
+    return timeline.activity_sessions(_stored_readings(spark, folder, "User", "Device", "gt", "creation_ns", "id"))
 
 
 def activity_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.activity_segments(_readings(spark, folder))
+    return timeline.activity_segments(_stored_readings(spark, folder, "Device", "gt", "creation_ns", "Index", "id"))
 
 
 def activity_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return timeline.activity_transitions(_readings(spark, folder))
+    return timeline.activity_transitions(_stored_readings(spark, folder, "Device", "gt", "creation_ns", "Index", "id"))
 
 
 def approx_users_per_country_hour(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,11 +196,7 @@ def hub_to_flat_exact_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def median_positions(messages: DataFrame, kind: str) -> dict[int, int]:
     """Lower median of ``kind`` per partition (one small row per partition)."""
-    from pyspark.sql import functions as F
-
-    rows = messages.groupBy("partition").agg(
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {kind})").alias("s")
-    ).collect()
+    rows = devices.lower_median(messages, ["partition"], kind, "s", bucket=1 << 20).collect()
     return {int(r.partition): int(r.s) for r in rows}
 
 
@@ -233,7 +233,7 @@ def _fit_reading_model(spark: SparkSession, folder: str):
     from rivulet import run_dir
     from rivulet.operators import classify
 
-    feats = classify.reading_features(_readings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = classify.reading_features(_stored_readings(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = feats.where(F.col("gt").isNotNull() & ~classify.held_out_reading(F.col("id")))
     model = classify.train(train_rows, classify.READING_FEATURES)
     path = os.path.join(run_dir(spark, "activity_model"), "model")
@@ -274,7 +274,7 @@ def window_activity_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from rivulet import run_dir
     from rivulet.operators import classify
 
-    wins = classify.window_features(_readings(spark, folder)).where(F.col("gt").isNotNull())
+    wins = classify.window_features(_stored_readings(spark, folder)).where(F.col("gt").isNotNull())
     wins = wins.persist(StorageLevel.MEMORY_AND_DISK)
     names = classify.window_feature_names(wins)
     model = classify.train(wins.where(~classify.held_out_device(F.col("Device"))), names)

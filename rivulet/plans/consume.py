@@ -37,7 +37,7 @@ def flat_stream(
     spark: SparkSession,
     log_path: str,
     start: StartPosition | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     exact_times: bool = False,
 ) -> DataFrame:
     """The log as a stream of flat 15-column readings, one row per message."""
@@ -51,13 +51,14 @@ def start_consumer(
     run: ConsumerRun,
     query_name: str | None = None,
     start: StartPosition | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start appending the flattened log to ``run.table``, checkpointed in ``run.checkpoint``.
 
     Restarting with the same ``run`` continues after the last committed
-    segment: no message is lost or written twice.
+    segment: no message is lost or written twice.  A micro-batch takes all
+    segments that have arrived unless ``max_files_per_trigger`` caps them.
     """
     stream = flat_stream(spark, log_path, start, max_files_per_trigger)
     return start_file_sink(stream, run.table, run.checkpoint, query_name=query_name, trigger=trigger)
@@ -69,7 +70,7 @@ def consume_log(
     run: ConsumerRun,
     query_name: str | None = None,
     start: StartPosition | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume the log until drained, then return the table's committed snapshot."""
     drain(start_consumer(spark, log_path, run, query_name, start, max_files_per_trigger))

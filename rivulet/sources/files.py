@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.functions.codec import STRICT_JSON
@@ -14,12 +15,18 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str | None =
 
     Without ``schema`` the schema is inferred from the data (one extra pass),
     nested fields included; lines that are not valid JSON get their text in
-    ``_corrupt_record``.  Declaring the schema skips the inference pass.
+    ``_corrupt_record`` and null in every other column.  Declaring the schema
+    skips the inference pass; a wrongly typed field is then null on its own.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).options(**STRICT_JSON)
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+        return reader.schema(schema).json(path)
+    rows = reader.json(path)
+    if CORRUPT_COLUMN not in rows.columns:
+        return rows
+    # A line that breaks off would otherwise keep the fields before the break.
+    valid = F.col(CORRUPT_COLUMN).isNull()
+    return rows.select(*(F.col(c) if c == CORRUPT_COLUMN else F.when(valid, F.col(c)).alias(c) for c in rows.columns))
 
 
 def json_stream(

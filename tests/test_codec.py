@@ -101,3 +101,15 @@ def test_encode_omits_nulls(spark):
 def test_flat_columns_follow_schema_paths():
     assert FLAT_COLUMNS[10:] == ("id", "country", "city", "PostalCode", "StateProvince")
     assert [f.name for f in READING_SCHEMA.fields][:3] == ["Arrival_Time", "Creation_Time", "Device"]
+
+
+def test_inferred_scan_keeps_nothing_of_a_line_that_breaks_off(spark, tmp_path):
+    from rivulet.sources.files import json_scan
+
+    whole = '{"Device": "d", "geolocation": {"city": "c", "country": "n"}, "x": 1.5}'
+    (tmp_path / "a.json").write_text("\n".join([whole, *(whole[:cut] for cut in range(1, len(whole)))]))
+    rows = json_scan(spark, str(tmp_path)).collect()
+    assert [r.Device for r in rows if r._corrupt_record is None] == ["d"]
+    broken = [r for r in rows if r._corrupt_record is not None]
+    assert len(broken) == len(whole) - 1
+    assert all(r.Device is None and r.geolocation is None and r.x is None for r in broken)

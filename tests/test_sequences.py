@@ -67,6 +67,15 @@ def test_adaptive_buckets_split_hot_keys(spark):
     assert bad == 0
 
 
+def test_one_wild_clock_leaves_buckets_small(spark):
+    from rivulet.operators.sequences import add_adaptive_bucket
+
+    now = 1_709_600_000_000_000_000
+    rows = spark.range(10_000).select(F.lit("k").alias("k"), F.when(F.col("id") == 0, 0).otherwise(F.col("id") * 1000 + now).alias("t"))
+    sizes = add_adaptive_bucket(rows, ["k"], "t", target_rows=100).groupBy("_abucket").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+
+
 def test_neighbourhood_matches_single_range_window(spark):
     from rivulet.operators.classify import neighbourhood
 
