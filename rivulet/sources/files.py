@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.codec import STRICT_JSON
+from rivulet.functions.codec import STRICT_JSON, parse_body
 from rivulet.functions.schemas import ACTIVITY_DDL, ACTIVITY_TIMESTAMP, CORRUPT_COLUMN
 
 
@@ -14,19 +14,17 @@ def json_scan(spark: SparkSession, path: str, schema: StructType | str | None =
     """Batch read of a JSON-lines folder.
 
     Without ``schema`` the schema is inferred from the data (one extra pass),
-    nested fields included; lines that are not valid JSON get their text in
-    ``_corrupt_record`` and null in every other column.  Declaring the schema
-    skips the inference pass; a wrongly typed field is then null on its own.
+    nested fields included, columns in name order.  A line that is not exactly
+    one JSON object then has its text in ``_corrupt_record`` and null in every
+    other column.  Declaring the schema skips the inference pass.
     """
     reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).options(**STRICT_JSON)
     if schema is not None:
         return reader.schema(schema).json(path)
-    rows = reader.json(path)
-    if CORRUPT_COLUMN not in rows.columns:
-        return rows
-    # A line that breaks off would otherwise keep the fields before the break.
-    valid = F.col(CORRUPT_COLUMN).isNull()
-    return rows.select(*(F.col(c) if c == CORRUPT_COLUMN else F.when(valid, F.col(c)).alias(c) for c in rows.columns))
+    fields = StructType([f for f in reader.json(path).schema if f.name != CORRUPT_COLUMN])
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S")).select("value", parse_body("value", fields).alias("row"))
+    broken = F.when(F.col("row").isNull(), F.col("value")).alias(CORRUPT_COLUMN)
+    return lines.select(*(broken if c == CORRUPT_COLUMN else F.col("row")[c].alias(c) for c in sorted([*fields.names, CORRUPT_COLUMN])))
 
 
 def json_stream(

@@ -108,7 +108,9 @@ def test_inferred_scan_keeps_nothing_of_a_line_that_breaks_off(spark, tmp_path):
 
     whole = '{"Device": "d", "geolocation": {"city": "c", "country": "n"}, "x": 1.5}'
     (tmp_path / "a.json").write_text("\n".join([whole, *(whole[:cut] for cut in range(1, len(whole)))]))
-    rows = json_scan(spark, str(tmp_path)).collect()
+    found = json_scan(spark, str(tmp_path))
+    assert found.where("_corrupt_record is not null").count() == len(whole) - 1
+    rows = found.collect()
     assert [r.Device for r in rows if r._corrupt_record is None] == ["d"]
     broken = [r for r in rows if r._corrupt_record is not None]
     assert len(broken) == len(whole) - 1
