@@ -52,8 +52,9 @@ def link_vectors(
     Vectors of the same label link at a cosine of ``least`` or more.  Those with a
     null label, no direction, or null or non-finite components link with nothing.
     Copies of a vector are compared once and counted.  Candidates share ``shared``
-    of their ``nearest`` pivots.  Lists longer than ``part`` are split, and each
-    pair of parts is compared in a task of its own.
+    of their ``nearest`` pivots, or all of them where vectors are too much alike to
+    give that many.  Lists longer than ``part`` are split, and each pair of parts is
+    compared in a task of its own.
     """
     rows = materialize(_units(vectors))
     nodes = rows.where("node is not null").groupBy("node").agg(
@@ -112,7 +113,7 @@ def _compare(rows: list[tuple], least: float, shared: int) -> pa.RecordBatch:
     unit, node, copies, own = np.array(unit), np.array(node), np.array(copies), np.array(own)
     marks = np.zeros((len(rows), max(map(max, orders)) + 1), np.float32)
     marks[np.repeat(np.arange(len(rows)), [len(o) for o in orders]), np.concatenate(orders)] = 1
-    linked = (unit @ unit.T >= least) & (marks @ marks.T >= shared)
+    linked = (unit @ unit.T >= least) & (marks @ marks.T >= min(shared, len(orders[0])))
     before = marks[:, : pivot[0]]
     linked &= before @ before.T == 0  # each pair counts in the first list that both are in
     if low[0] != high[0]:

@@ -62,6 +62,16 @@ def test_similar_vectors(spark):
     assert vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_similar_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(60, 64)) + 3.0
+    rows = [(i, (base[i % 60] + rng.normal(size=64) * 0.05).tolist(), 0) for i in range(120)]
+    rows += [(1000, [1.0, 2.0], 0), (1001, [1.0, 2.01], 0)]  # the only two of their length
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), least=0.99)
+    expected = [(i, 1, i % 60) for i in range(120)] + [(1000, 1, 1000), (1001, 1, 1000)]
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == expected
+
+
 def test_repeated_lines(spark):
     line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
     a, b, c, short = line("a", 30), line("b", 25), line("c", 60), line("s", 5)
