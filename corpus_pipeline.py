@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import decontaminate, jaccard, lines, packing, quality
 from rivulet.llm.queries import labelled_for_training, tokenizer_file
-from rivulet.session import run_dir
+from rivulet.session import materialize, run_dir
 from rivulet.tables import load
 
 
@@ -26,10 +26,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
-    groups = jaccard.link_documents(docs, size=5, percent=80)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies: the smallest doc_id, nulls last.
+
+    Of repeated rows (same doc_id and text) one stays.  Different texts under one
+    doc_id, or without one, are documents of their own.  Texts without words all stay.
+    """
+    rows = jaccard.link_rows(docs, size=5, percent=80).where("n_shingles > 0")
+    rows = rows.groupBy("doc_id", "mark", "first").agg(F.count("*").alias("n"))
+    copies = materialize(rows.where("n > 1 or not first"))
+    repeated = copies.where("first")
+    same = lambda other: docs["doc_id"].cast("long").eqNullSafe(other["doc_id"]) & (F.xxhash64(docs["text"]) == other["mark"])
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(copies, same(copies), "left_anti").unionByName(once)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -200,6 +200,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, part_shing
     Repeated rows are copies of each other.  A task holds about ``part_shingles``
     shingles of a cell.
     """
+    return link_rows(docs, size, percent, part_shingles).select("doc_id", "n_shingles", "component_id")
+
+
+def link_rows(docs: DataFrame, size: int = 5, percent: int = 80, part_shingles: int = 2_000_000) -> DataFrame:
+    """The columns of ``link_documents`` with ``mark``, a hash of the text, and ``first``.
+
+    ``first`` is true for one (doc_id, mark) of each group of linked documents: the
+    smallest, null ids last.  Rows that link with nothing are first.
+    """
     signed = materialize(signatures(docs, size, percent))
     listed = signed.where("node is not null").select("node", "n", F.explode("rare").alias("shingle"))
     lists = listed.groupBy("shingle").agg(F.min(F.struct("n", "node")).alias("first"), F.min("node").alias("a"), F.max("node").alias("b"))
@@ -231,8 +240,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, part_shing
     links = found.unionByName(_search(again, size, percent)).where("b is not null")
 
     joined = signed.join(components(links), "node", "left")
-    joined = joined.withColumn("component", F.coalesce("component", "node")).select("doc_id", "n", "component")
-    smallest = joined.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "mark")
+    joined = joined.withColumn("component", F.coalesce("component", "node")).select("doc_id", "mark", "n", "component")
+    smallest = joined.where("component is not null").groupBy("component").agg(F.min(place).alias("least"))
     return joined.join(smallest, "component", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "mark", F.col("n").alias("n_shingles"), F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(place == F.col("least"), F.lit(True)).alias("first"),
     )

@@ -99,6 +99,17 @@ def test_decontamination(spark):
     assert left == {1: "before it, . after", 2: rows[1][1], 3: "a  b", 5: None, 6: "", 7: "short  item"}
 
 
+def test_similar_documents_with_repeated_and_null_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, a), (None, c), (None, c + " end"), (None, c), (3, d), (None, None), (4, " "), (4, " ")]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, mark string")
+    left = corpus_pipeline.drop_similar(spark, docs, "")
+    assert left.columns == docs.columns
+    found = Counter((r.doc_id, r.text) for r in left.collect())
+    assert sum(found[None, t] for t in (c, c + " end")) == 1
+    assert found - Counter({(None, c): 1, (None, c + " end"): 1}) == Counter([(1, a), (2, b), (3, d), (None, None), (4, " "), (4, " ")])
+
+
 def test_pipeline_stages_keep_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = load(spark, folder, "documents")
