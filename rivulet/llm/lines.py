@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from rivulet.session import materialize
 
 
+_WHITE = " \t\r\f\v"  # what \s matches within a line
+
+
 def _ranked(rows: DataFrame, columns: list[str]) -> DataFrame:
     """``rows`` whose values occur more than once, with ``rank``, which rises with the values."""
     often = rows.groupBy(columns).agg(F.count("*").alias("n")).where("n > 1").drop("n")
@@ -31,9 +34,9 @@ def _doc() -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with words: document, place ``i`` among them, place ``at`` in the text, id, words before and after."""
-    ids = F.transform(F.split("text", "\n"), lambda x, at: F.struct(
-        at.alias("at"), F.xxhash64(F.trim(x)).alias("line"), F.size(F.split(F.trim(x), r"\s+")).alias("words"),
-        (F.length(F.trim(x)) > 0).alias("some"),
+    bare = F.transform(F.split("text", "\n"), lambda x: F.trim(x, F.lit(_WHITE)))
+    ids = F.transform(bare, lambda x, at: F.struct(
+        at.alias("at"), F.xxhash64(x).alias("line"), F.size(F.split(x, r"\s+")).alias("words"), (F.length(x) > 0).alias("some"),
     ))
     ids = F.filter(ids, lambda x: x["some"])
     rows = docs.select("doc_id", _doc().alias("doc"), ids.alias("ids")).where(F.size("ids") > 0)

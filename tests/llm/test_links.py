@@ -84,3 +84,10 @@ def test_repeated_lines(spark):
     expected = rows[:1] + [(2, "own two\nother"), rows[2], (4, f"{c}\nfour"), (5, ""), (5, "")] + rows[6:]
     assert Counter(map(tuple, found)) == Counter((*r, "kept") for r in expected)
     assert lines.drop_repeated_runs(table.limit(0)).count() == 0
+
+
+def test_repeated_lines_with_other_white_space(spark):
+    text = "\n".join(" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    rows = [(1, text), (2, "own\r\n\t" + text.replace("\n", "\r\n\r\n\t") + "\r")]
+    found = lines.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [rows[0], (2, "own\r")]
