@@ -21,8 +21,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of line runs, and documents that consist of such copies."""
-    left = lines.drop_repeated_runs(docs.withColumn("had_text", F.length("text") > 0))
-    return left.where("text <> '' or not coalesce(had_text, false)").drop("had_text")
+    some = F.col("text").rlike(r"\S")
+    left = lines.drop_repeated_runs(docs.withColumn("had_text", some))
+    return left.where(some | ~F.coalesce("had_text", F.lit(False))).drop("had_text")
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

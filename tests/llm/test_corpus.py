@@ -99,6 +99,13 @@ def test_decontamination(spark):
     assert left == {1: "before it, . after", 2: rows[1][1], 3: "a  b", 5: None, 6: "", 7: "short  item"}
 
 
+def test_copies_leave_no_blank_documents(spark):
+    text = " ".join(f"w{i}" for i in range(60)) + "\n\n"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n"), (4, None)], "doc_id long, text string")
+    left = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == [(1, text), (3, "\n"), (4, None)]
+
+
 def test_similar_documents_with_repeated_and_null_ids(spark):
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
     rows = [(1, a), (1, a), (2, a + " end"), (2, b), (None, a), (None, c), (None, c + " end"), (None, c), (3, d), (None, None), (4, " "), (4, " ")]
