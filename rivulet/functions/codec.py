@@ -115,11 +115,13 @@ def lag_ms(arrival_ms: Column | str, creation_ns: Column | str) -> Column:
     """Arrival minus creation in whole milliseconds, rounded down.
 
     ``arrival_ms`` is epoch milliseconds and ``creation_ns`` epoch
-    nanoseconds; the difference is taken in nanoseconds, exactly, and null on
-    overflow.
+    nanoseconds.  Exact for any clock; null only if the milliseconds
+    themselves overflow 64 bits.
     """
-    diff = F.try_subtract(F.try_multiply(_col(arrival_ms).cast("long"), F.lit(1_000_000)), _col(creation_ns))
-    return floor_div(diff, 1_000_000)
+    # Whole milliseconds less creation rounded up: nanoseconds of arrival would overflow after 2262.
+    ns = _col(creation_ns).cast("long")
+    up = F.when((ns > 0) & (ns % 1_000_000 != 0), 1).otherwise(0)
+    return F.try_subtract(_col(arrival_ms).cast("long"), int_div(ns, 1_000_000) + up)
 
 
 def magnitude(x: Column | str = "x", y: Column | str = "y", z: Column | str = "z") -> Column:

@@ -92,6 +92,13 @@ def test_floor_div_and_lag(spark):
     assert got == [0, -1, None]
 
 
+def test_lag_of_wild_clocks(spark):
+    far = 2**62  # milliseconds, whose nanoseconds don't fit 64 bits
+    rows = [(far, 1), (-far, 1), (far, -1), (0, 2**63 - 1), (0, -(2**63)), (7, 7_000_000)]
+    df = spark.createDataFrame(rows, "a long, c long").select("a", "c", codec.lag_ms("a", "c").alias("l"))
+    assert [r.l for r in df.collect()] == [(a * 1_000_000 - c) // 1_000_000 for a, c in rows]
+
+
 def test_encode_omits_nulls(spark):
     df = spark.createDataFrame([(None, None), ("d", 1)], "Device string, Index long")
     out = [r.b for r in df.select(codec.encode_row().alias("b")).collect()]
