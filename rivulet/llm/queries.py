@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import archives, backoff, decontaminate, jaccard, lines, packing, quality, repair, transducer, vectors
+from rivulet.llm import archives, backoff, decontaminate, divergence, jaccard, lines, packing, quality, repair
+from rivulet.llm import spelling, topk, transducer, vectors
 from rivulet.session import run_dir
 from rivulet.tables import load
 
@@ -100,3 +101,18 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How predictable each document is under trigram counts of the whole corpus."""
     return backoff.score_documents(load(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches by inner product of every hundredth vector among all others."""
+    return topk.nearest(load(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every longer word with the far more frequent word that it probably misspells."""
+    return spelling.variants(load(spark, sf_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the word use of each source differs from other sources of its language, and in what."""
+    return divergence.audit(load(spark, sf_dir, "documents"))
