@@ -104,9 +104,11 @@ def nearest(
     size = rows.agg(F.sum(room).alias("all"), F.sum(F.when(F.col("asks"), room)).alias("asks")).first()
     blocks, groups = (1 + (size[c] or 0) // block for c in ("all", "asks"))
     blocks = max(blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    side = lambda df, own, count, other, others: df.withColumn(own, F.pmod(F.xxhash64(df.columns[0]), F.lit(count))).withColumn(
-        other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-    )
+
+    def side(df: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+        df = df.withColumn(own, F.pmod(F.xxhash64(df.columns[0]), F.lit(count)).cast("int"))
+        return df.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
     key = ["dim", "block", "group"]
     held = side(rows.drop("asks"), "block", blocks, "group", groups).groupBy(key)
 

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from rivulet.llm import divergence, spelling, topk
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Small tables else end up in one partition, where rows meet whatever they are dealt by."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
 def _nearest(rows: list[tuple], k: int) -> list[tuple]:
     valid = {i: [math.floor(1024 * float(x)) for x in v] for i, v in rows if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
     out = []
