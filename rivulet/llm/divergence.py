@@ -14,12 +14,13 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from zlib import compress, decompress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ _POSTINGS = "lang string, term string, docs long, sources array<string>, counts
 _SCHEMA = pa.schema([
     ("lang", pa.string()), ("term", pa.string()), ("docs", pa.int64()), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))
 ])
+_ROWS = 5000  # of an Arrow batch
 _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256)).lower()
 _UNIT = 10**9
 
@@ -56,16 +58,32 @@ class Block:
     def size(self) -> int:
         return sum(map(len, self.counts.values()))
 
-    def run(self) -> Iterator[Posting]:
+    def run(self) -> Iterator[pa.RecordBatch]:
         """The postings in the order of languages and terms."""
         for lang in sorted(self.docs):
-            sources: dict[bytes, dict[str, int]] = defaultdict(dict)
-            for (own, source), counts in self.counts.items():
-                if own == lang:
-                    for term, n in counts.items():
-                        sources[term][source] = n
-            for term in sorted(sources):
-                yield lang, term, self.docs[lang][term], sources[term]
+            own = {source: counts for (name, source), counts in self.counts.items() if name == lang}
+            terms = pa.array(list(chain.from_iterable(own.values())), pa.binary())
+            order = pc.sort_indices(terms)
+            terms = terms.take(order)
+            names = np.repeat(np.arange(len(own)), [len(c) for c in own.values()])[order]
+            counts = np.fromiter(chain.from_iterable(c.values() for c in own.values()), np.int64, len(terms))[order]
+            start = np.flatnonzero(_starts(terms))
+            ends = pa.array(np.append(start, len(terms)), pa.int32())
+            terms = terms.take(start)
+            batch = pa.RecordBatch.from_arrays([
+                pa.repeat(lang, len(start)), terms.cast(pa.string()), pa.array(map(self.docs[lang].__getitem__, terms.to_pylist()), pa.int64()),
+                pa.ListArray.from_arrays(ends, pa.array(list(own), pa.string()).take(names)), pa.ListArray.from_arrays(ends, counts),
+            ], schema=_SCHEMA)
+            for i in range(0, len(start), _ROWS):
+                yield batch.slice(i, _ROWS)
+
+
+def _starts(*columns: pa.Array) -> np.ndarray:
+    """Where sorted rows differ from the one before."""
+    out = np.arange(len(columns[0])) == 0
+    for column in columns:
+        out[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return out
 
 
 def merged(postings: Iterable[Posting]) -> Iterator[Posting]:
@@ -79,25 +97,31 @@ def merged(postings: Iterable[Posting]) -> Iterator[Posting]:
         yield lang, term, docs, counts
 
 
-def _batches(postings: Iterable[Posting], size: int = 5000) -> Iterator[pa.RecordBatch]:
-    rows: list[dict] = []
-    for lang, term, docs, counts in postings:
-        rows.append({"lang": lang, "term": term.decode(), "docs": docs, "sources": list(counts), "counts": list(counts.values())})
-        if len(rows) == size:
-            yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
-            rows = []
-    yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
-
-
-def _spilled(run: Iterator[Posting]) -> list[bytes]:
-    """A run in small compressed pieces."""
-    out = []
-    for batch in _batches(run):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, _SCHEMA) as stream:
-            stream.write_batch(batch)
-        out.append(compress(sink.getvalue(), 1))
-    return out
+def _batches(postings: Iterable[Posting]) -> Iterator[pa.RecordBatch]:
+    postings = iter(postings)
+    while rows := [(lang, term.decode(), docs, list(own), list(own.values())) for lang, term, docs, own in islice(postings, _ROWS)]:
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _SCHEMA)], schema=_SCHEMA)
+
+
+def _spilled(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _SCHEMA) as stream:
+        stream.write_batch(batch)
+    return compress(sink.getvalue(), 1)
+
+
+def _common(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Sorted postings without those of terms in too few documents."""
+    last = pa.Table.from_batches([], _SCHEMA)
+    for batch in batches:
+        rows = pa.concat_tables([last, pa.Table.from_batches([batch], _SCHEMA)]).combine_chunks()
+        if rows.num_rows:
+            lang, term, docs = (rows.column(i).chunk(0) for i in range(3))
+            place = np.cumsum(_starts(lang, term))
+            open_ = place == place[-1]  # the next batch may go on with this term
+            yield from rows.filter((np.bincount(place, docs)[place] >= least) & ~open_).to_batches()
+            last = rows.filter(open_)
+    yield from last.to_batches()
 
 
 def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[Posting]:
@@ -122,13 +146,16 @@ def frequencies(docs: DataFrame, least: int = 30, held: int = 500_000) -> DataFr
             for lang, source, text in zip(*map(pa.Array.to_pylist, batch.columns[:2]), batch.column(2)):
                 block.add(lang, source, text.as_py())
             if block.size() >= held:
-                runs.append(_spilled(block.run()))
+                runs.append([*map(_spilled, block.run())])
                 block = Block()
-        every = heapq.merge(*map(_read, runs), block.run(), key=lambda p: p[:2])
-        yield from _batches(merged(every) if runs else every)
+        if runs:
+            every = heapq.merge(*map(_read, runs), _postings(block.run()), key=lambda p: p[:2])
+            yield from _batches(merged(every))
+        else:
+            yield from block.run()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batches(p for p in merged(_postings(batches)) if p[2] >= least)
+        yield from _batches(p for p in merged(_postings(_common(batches, least))) if p[2] >= least)
 
     runs = docs.select("lang", "source", "text").mapInArrow(index, _POSTINGS)
     return runs.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(merge, _POSTINGS)
