@@ -1,8 +1,8 @@
 """How far the word use of sources differs, from an index built in a single pass.
 
-1. A task collects postings (language, term: documents and occurrences by source) in
-   memory.  When they fill it, they leave as a run sorted by term; at its end the
-   task merges its runs through a heap.
+1. A task indexes documents in memory, block by block.  A full block leaves as a run of
+   postings (language, term: documents, and occurrences by source) sorted by term; at
+   its end the task merges its runs through a heap.
 2. The runs of all tasks are dealt to shards by a hash of the term, merged in order
    there, and terms of too few documents drop out.
 3. Sources are compared in slices of terms.  Each slice starts from what two sources
@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 from zlib import compress, decompress
 
 import numpy as np
@@ -35,46 +35,47 @@ _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256
 _UNIT = 10**9
 
 
-def terms(text: str | None) -> list[bytes]:
-    """Runs of ASCII letters and all characters beyond ASCII, A-Z in lower case."""
-    return (text or "").encode().translate(_LETTERS).split()
-
-
 Posting = tuple[str, bytes, int, dict[str, int]]
 
 
 class Block:
-    """Postings of the documents read since the last run left."""
+    """Documents read since the last run left, as letters and blanks.
+
+    Terms are runs of ASCII letters and all characters beyond ASCII, A-Z in lower case.
+    """
 
     def __init__(self):
-        self.docs: dict[str, Counter[bytes]] = defaultdict(Counter)
-        self.counts: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
+        self.docs: dict[str, list[tuple[str, bytes]]] = defaultdict(list)
+        self.size = 0
 
     def add(self, lang: str, source: str, text: str | None) -> None:
-        own = terms(text)
-        self.counts[lang, source].update(own)
-        self.docs[lang].update(set(own))
-
-    def size(self) -> int:
-        return sum(map(len, self.counts.values()))
+        letters = (text or "").encode().translate(_LETTERS)
+        self.docs[lang].append((source, letters))
+        self.size += len(letters)
 
     def run(self) -> Iterator[pa.RecordBatch]:
         """The postings in the order of languages and terms."""
         for lang in sorted(self.docs):
-            own = {source: counts for (name, source), counts in self.counts.items() if name == lang}
-            terms = pa.array(list(chain.from_iterable(own.values())), pa.binary())
+            names, texts = zip(*self.docs[lang])
+            sources, source = np.unique(np.array(names, object), return_inverse=True)
+            words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string()))
+            doc, words = pc.list_parent_indices(words), words.flatten()
+            some = pc.not_equal(words, "")
+            doc, words = doc.filter(some).to_numpy(), words.filter(some).dictionary_encode()
+            terms, size = words.dictionary, max(1, len(words.dictionary))
             order = pc.sort_indices(terms)
-            terms = terms.take(order)
-            names = np.repeat(np.arange(len(own)), [len(c) for c in own.values()])[order]
-            counts = np.fromiter(chain.from_iterable(c.values() for c in own.values()), np.int64, len(terms))[order]
-            start = np.flatnonzero(_starts(terms))
-            ends = pa.array(np.append(start, len(terms)), pa.int32())
-            terms = terms.take(start)
+            place = np.argsort(order)[words.indices.to_numpy()]
+            found, counts = np.unique(doc * size + place, return_counts=True)
+            docs = np.bincount(found % size, minlength=len(terms))
+            # The same words by term and source instead of by document.
+            found, at = np.unique(found % size * len(sources) + source[found // size], return_inverse=True)
+            counts = np.bincount(at, counts, len(found)).astype(np.int64)
+            ends = pa.array(np.searchsorted(found, np.arange(len(terms) + 1) * len(sources)), pa.int32())
             batch = pa.RecordBatch.from_arrays([
-                pa.repeat(lang, len(start)), terms.cast(pa.string()), pa.array(map(self.docs[lang].__getitem__, terms.to_pylist()), pa.int64()),
-                pa.ListArray.from_arrays(ends, pa.array(list(own), pa.string()).take(names)), pa.ListArray.from_arrays(ends, counts),
+                pa.repeat(lang, len(terms)), terms.take(order), pa.array(docs, pa.int64()),
+                pa.ListArray.from_arrays(ends, pa.array(sources, pa.string()).take(found % len(sources))), pa.ListArray.from_arrays(ends, counts),
             ], schema=_SCHEMA)
-            for i in range(0, len(start), _ROWS):
+            for i in range(0, len(terms), _ROWS):
                 yield batch.slice(i, _ROWS)
 
 
@@ -134,10 +135,10 @@ def _read(run: list[bytes]) -> Iterator[Posting]:
     return _postings(batch for piece in run for batch in pa.ipc.open_stream(decompress(piece)))
 
 
-def frequencies(docs: DataFrame, least: int = 30, held: int = 500_000) -> DataFrame:
+def frequencies(docs: DataFrame, least: int = 30, held: int = 32_000_000) -> DataFrame:
     """lang, term, docs, sources and counts of the terms that ``least`` documents of a language have.
 
-    ``docs`` has lang, source and text.  A task holds about ``held`` postings at a time.
+    ``docs`` has lang, source and text.  A task holds about ``held`` bytes of text at a time.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +146,9 @@ def frequencies(docs: DataFrame, least: int = 30, held: int = 500_000) -> DataFr
         for batch in batches:
             for lang, source, text in zip(*map(pa.Array.to_pylist, batch.columns[:2]), batch.column(2)):
                 block.add(lang, source, text.as_py())
-            if block.size() >= held:
-                runs.append([*map(_spilled, block.run())])
-                block = Block()
+                if block.size >= held:
+                    runs.append([*map(_spilled, block.run())])
+                    block = Block()
         if runs:
             every = heapq.merge(*map(_read, runs), _postings(block.run()), key=lambda p: p[:2])
             yield from _batches(merged(every))

@@ -128,7 +128,7 @@ def _divergence(docs: list[tuple], least: int, top: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("held", [500_000, 10])
+@pytest.mark.parametrize("held", [32_000_000, 500])
 def test_source_divergence(spark, held, monkeypatch):
     rng = random.Random(5)
     vocabulary = ["Ab", "ab", "the", "été", "Été", "日本", "x_y", "don't", "a1b"] + [f"{a}{b}" for a in "klmn" for b in "opqr"]
