@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rivulet.functions.schemas import READING_SCHEMA
+from rivulet.functions.schemas import CORRUPT_COLUMN, READING_SCHEMA
 
 # Bounds of Spark's timestamp type (0001-01-01 to 9999-12-31), in seconds and
 # microseconds since the epoch.  Values outside give null instead of an error.
@@ -48,8 +48,39 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(text: Column | str) -> Column:
     """Whether text is one whole JSON object, with nothing missing or following; never null."""
     t = _col(text)
-    whole = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
-    return F.coalesce(whole & F.json_object_keys(t).isNotNull(), F.lit(False))
+    # Skips all fields; unlike the JSON functions it refuses what the standard doesn't allow.
+    read = F.from_json(t, f"{CORRUPT_COLUMN} string", STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.coalesce(_one_value(t) & read.isNotNull() & read[CORRUPT_COLUMN].isNull(), F.lit(False))
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether text is one whole JSON value of any kind; never null."""
+    t = _col(text)
+    return is_json_object(t) | F.coalesce(_one_value(t) & F.try_parse_json(t).isNotNull(), F.lit(False))
+
+
+def _one_value(t: Column) -> Column:
+    """Whether text can stand as one value both in an array and in an object.
+
+    JSON functions read a value and ignore what follows it.  Text that closes the
+    array around it early doesn't close an object, and the other way round.
+    """
+    listed = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return listed & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), t, F.lit("}")))) == 1)
+
+
+def json_objects(text: Column | str) -> Column:
+    """The texts of the objects that a line holds: itself, or those in its array.
+
+    Null where the line is neither; elements of an array that are no objects are left out.
+    """
+    t = _col(text)
+    inside = F.arrays_zip(
+        F.from_json(t, "array<string>").alias("text"), F.transform(F.try_parse_json(t).cast("array<variant>"), F.schema_of_variant).alias("kind")
+    )
+    inside = F.transform(F.filter(inside, lambda e: e["kind"].startswith("OBJECT")), lambda e: e["text"])
+    is_array = t.rlike(r"^\s*\[") & is_json(t)
+    return F.when(is_json_object(t), F.array(t)).when(is_array, inside)
 
 
 def encode_row(*cols: Column | str) -> Column:

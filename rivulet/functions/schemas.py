@@ -94,8 +94,6 @@ ACTIVITY_DDL = (
     "Recorded_At timestamp, Device string, Index long, Model string, User string, "
     "_corrupt_record string, gt string, x double, y double, z double"
 )
-# ISO-8601 date-times only: an optional fraction, and Z or an offset.
-ACTIVITY_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 ACTIVITY_COLUMNS = ("Recorded_At", "Device", "Index", "Model", "User", "gt", "x", "y", "z")
 LANDED_COLUMNS = ("Recorded_At", "Device", "User_ID", "Model", "User", "gt", "x", "y", "z")
 

@@ -176,12 +176,14 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     import os
 
     from rivulet import run_dir
+    from rivulet.functions.jsonlines import rows_of
+    from rivulet.functions.schemas import ACTIVITY_DDL
     from rivulet.operators import lines
     from rivulet.plans.ingest import landed
 
     configure(spark)
     out, rows = run_dir(spark, "quarantine_bad_lines"), T.load(spark, folder, T.ACTIVITY_LINES)
-    landed(lines.good_lines(rows).select(lines.parse_line(F.col("line")).alias("p")).select("p.*")).write.parquet(os.path.join(out, "landed"))
+    landed(lines.good_lines(rows).select(F.inline(rows_of(F.col("line"), ACTIVITY_DDL)))).write.parquet(os.path.join(out, "landed"))
     lines.quarantine_lines(rows).write.parquet(os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "quarantine"))
 

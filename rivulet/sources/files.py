@@ -4,27 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from rivulet.functions.codec import STRICT_JSON, parse_body
-from rivulet.functions.schemas import ACTIVITY_DDL, ACTIVITY_TIMESTAMP, CORRUPT_COLUMN
+from rivulet.functions import jsonlines
+from rivulet.functions.codec import STRICT_JSON
+from rivulet.functions.schemas import ACTIVITY_DDL, CORRUPT_COLUMN
 
 
 def json_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Batch read of a JSON-lines folder.
+    """Batch read of a JSON-lines folder, one row per object.
 
-    Without ``schema`` the schema is inferred from the data (one extra pass),
-    nested fields included, columns in name order.  A line that is not exactly
-    one JSON object then has its text in ``_corrupt_record`` and null in every
-    other column.  Declaring the schema skips the inference pass.
+    Without ``schema`` the schema is inferred from the data (one extra pass), nested
+    fields included, columns in name order with ``_corrupt_record`` among them.
+    Declaring the schema skips the inference pass.  Lines are read as in ``json_stream``.
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).options(**STRICT_JSON)
-    if schema is not None:
-        return reader.schema(schema).json(path)
-    fields = StructType([f for f in reader.json(path).schema if f.name != CORRUPT_COLUMN])
-    lines = spark.read.text(path).where(F.col("value").rlike(r"\S")).select("value", parse_body("value", fields).alias("row"))
-    broken = F.when(F.col("row").isNull(), F.col("value")).alias(CORRUPT_COLUMN)
-    return lines.select(*(broken if c == CORRUPT_COLUMN else F.col("row")[c].alias(c) for c in sorted([*fields.names, CORRUPT_COLUMN])))
+    if schema is None:
+        reader = spark.read.option("columnNameOfCorruptRecord", CORRUPT_COLUMN).options(**STRICT_JSON)
+        found = {f.name: f for f in reader.json(path).schema} | {CORRUPT_COLUMN: StructField(CORRUPT_COLUMN, StringType())}
+        schema = StructType([found[name] for name in sorted(found)])
+    return _rows(spark.read.text(path), schema)
 
 
 def json_stream(
@@ -35,21 +33,22 @@ def json_stream(
 ) -> DataFrame:
     """Stream the JSON-lines files arriving in a folder, under a declared schema.
 
-    Lines that fail parsing keep their text in ``_corrupt_record`` when the
-    schema declares that column.  ``max_files_per_trigger`` caps how many new
-    files one micro-batch admits; leave it unset at scale so a batch takes all
-    files that have arrived.
+    An array line gives a row for each of its objects, and a blank line none.  A field
+    that is absent or of another type is null, and so is every field of a line that
+    isn't an object.  ``_corrupt_record``, if declared, keeps the text of lines with a
+    wrongly typed field and of those that aren't valid JSON.  ``max_files_per_trigger``
+    caps how many new files one micro-batch admits; leave it unset at scale so a batch
+    takes all files that have arrived.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("timestampFormat", ACTIVITY_TIMESTAMP)
-        .options(**STRICT_JSON)
-    )
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.json(path)
+    return _rows(reader.text(path), schema)
+
+
+def _rows(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    line = F.col("value")
+    return lines.where(~jsonlines.is_blank(line)).select(F.inline(jsonlines.rows_of(line, schema)))
 
 
 def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
