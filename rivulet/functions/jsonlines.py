@@ -14,7 +14,7 @@ from rivulet.functions import codec
 from rivulet.functions.schemas import CORRUPT_COLUMN
 
 # ISO-8601 date-time: date, 'T', time, optional fraction, Z or ±HH:MM.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _struct(schema: StructType | str) -> StructType:

@@ -162,6 +162,12 @@ def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     return logaudit.schema_drift_fields(_messages(spark, folder))
 
 
+def recover_drifted_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from rivulet.operators.drift import recover_drifted
+
+    return recover_drifted(_messages(spark, folder))
+
+
 # Reports over the landed lines.
 
 def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.readings import flatten_messages
-from rivulet.sources.eventlog import StartPosition, stream_log
+from rivulet.sources.eventlog import BATCH_MESSAGES, SEGMENT_MESSAGES, StartPosition, files_for, stream_log
 from rivulet.sources.files import table_scan
 from rivulet.streaming.running import drain
 from rivulet.streaming.sinks import start_file_sink
@@ -51,27 +51,25 @@ def start_consumer(
     run: ConsumerRun,
     query_name: str | None = None,
     start: StartPosition | None = None,
-    max_files_per_trigger: int | None = None,
+    messages_per_batch: int = BATCH_MESSAGES,
+    messages_per_file: int = SEGMENT_MESSAGES,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start appending the flattened log to ``run.table``, checkpointed in ``run.checkpoint``.
 
-    Restarting with the same ``run`` continues after the last committed
-    segment: no message is lost or written twice.  A micro-batch takes all
-    segments that have arrived unless ``max_files_per_trigger`` caps them.
+    Restarting with the same ``run`` continues after the last committed segment: no
+    message is lost or written twice.  A micro-batch takes ``messages_per_batch``
+    messages at most, given that the log's writers put up to ``messages_per_file``
+    into a segment.
     """
-    stream = flat_stream(spark, log_path, start, max_files_per_trigger)
+    stream = flat_stream(spark, log_path, start, files_for(messages_per_batch, messages_per_file))
     return start_file_sink(stream, run.table, run.checkpoint, query_name=query_name, trigger=trigger)
 
 
-def consume_log(
-    spark: SparkSession,
-    log_path: str,
-    run: ConsumerRun,
-    query_name: str | None = None,
-    start: StartPosition | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Consume the log until drained, then return the table's committed snapshot."""
-    drain(start_consumer(spark, log_path, run, query_name, start, max_files_per_trigger))
+def consume_log(spark: SparkSession, log_path: str, run: ConsumerRun, **options) -> DataFrame:
+    """Consume the log until drained, then return the table's committed snapshot.
+
+    ``options`` are those of ``start_consumer``.
+    """
+    drain(start_consumer(spark, log_path, run, **options))
     return table_scan(spark, run.table)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions import codec
-from rivulet.sources.eventlog import envelope, publish_batch
+from rivulet.sources.eventlog import SEGMENT_MESSAGES, envelope, publish_batch
 from rivulet.sources.files import json_scan, table_stream
 from rivulet.streaming.sinks import overwrite_table, start_batch_sink
 
@@ -62,7 +62,7 @@ def start_publisher(
     key: str | None = None,
     body: str = "body",
     num_partitions: int = 8,
-    max_messages_per_file: int = 100_000,
+    max_messages_per_file: int = SEGMENT_MESSAGES,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Publish a stream of rows (``body`` plus an optional key column) to the log."""

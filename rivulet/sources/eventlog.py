@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from rivulet.functions.schemas import LOG_SCHEMA
 from rivulet.streaming import snapshots
 
+# Messages in a segment file, and in a consumer's micro-batch, unless stated otherwise.
+SEGMENT_MESSAGES = 10_000
+BATCH_MESSAGES = 100_000
+
+
 @dataclass(frozen=True)
 class StartPosition:
     """Where a consumer starts reading.
@@ -101,6 +106,13 @@ def stream_log(
     return _apply_start(reader.parquet(path), start)
 
 
+def files_for(messages: int, per_file: int) -> int:
+    """How many segments of ``per_file`` messages a micro-batch of ``messages`` may take."""
+    if messages < per_file:
+        raise ValueError(f"segments of {per_file} messages exceed a batch of {messages}")
+    return messages // per_file
+
+
 def write_log(
     messages: DataFrame,
     path: str,
@@ -144,34 +156,60 @@ def envelope(df: DataFrame, body: Column, key: Column | None, num_partitions: in
     )
 
 
+_ENDS = "_ends"  # beside each published batch: where every log partition goes on
+
+
+def _partition_ends(spark: SparkSession, path: str) -> DataFrame:
+    """partition and next_offset, from the batch published last; a log without one is read through."""
+    last = snapshots.newest_child(spark, path, _ENDS)
+    if last is not None:
+        return spark.read.parquet(f"{last}/{_ENDS}")
+    if not snapshots.exists(spark, path):
+        return spark.createDataFrame([], "partition int, next_offset long")
+    return read_log(spark, path).groupBy("partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
+def published_messages(spark: SparkSession, path: str) -> int:
+    """How many messages a log holds that only publishers wrote to, without reading them."""
+    return _partition_ends(spark, path).agg(F.coalesce(F.sum("next_offset"), F.lit(0))).first()[0]
+
+
 def publish_batch(batch: DataFrame, batch_id: int, path: str, max_messages_per_file: int, publisher: str) -> None:
     """Append one micro-batch of enveloped messages to the log, once.
 
-    The batch becomes the folder ``<publisher>-<batch_id>`` of the log in one
-    rename, so a replayed batch finds it there and writes nothing.  Offsets
-    continue after the largest one of each log partition, whoever wrote it;
-    one publisher may write to a log at a time.  Sequence numbers equal
-    offsets, and the enqueue time is the publish time.
+    The batch becomes the folder ``<publisher>-<batch_id>`` of the log in one rename,
+    so a replayed batch finds it there and writes nothing.  The folder also records the
+    end of every log partition, where the next batch goes on whoever publishes it, so
+    no earlier message is read again.  One publisher may write to a log at a time, and
+    once one has, messages with positions of their own no longer belong there.
+    Sequence numbers equal offsets, and the enqueue time is the publish time.
+
+    Messages keep the order of the batch.  They are numbered within the task that read
+    them, behind those of earlier tasks, so a busy log partition needs no single task.
     """
     spark = batch.sparkSession
     target = f"{path.rstrip('/')}/{publisher}-{int(batch_id)}"
     if snapshots.exists(spark, target):
         return
-    rows = batch.withColumn("_arrival", F.monotonically_increasing_id())
-    if snapshots.exists(spark, path):
-        # One row per log partition.
-        ends = read_log(spark, path).groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
-        rows = rows.join(ends, "partition", "left")
-    else:
-        rows = rows.withColumn("_next", F.lit(None).cast("long"))
-    rank = F.row_number().over(Window.partitionBy("partition").orderBy("_arrival"))
-    offset = F.coalesce("_next", F.lit(0)) + rank - 1
-    positioned = rows.withColumn("offset", offset).select(
-        "body",
-        "partition",
-        "offset",
-        F.col("offset").alias("sequence_number"),
-        F.current_timestamp().alias("enqueued_time"),
-        "partition_key",
-    )
-    snapshots.commit_folder(positioned, target, max_messages_per_file)
+    rows = batch.withColumn("_task", F.spark_partition_id()).withColumn("_arrival", F.monotonically_increasing_id()).persist()
+    try:
+        counts = rows.groupBy("partition", "_task").agg(F.count("*").alias("_messages"))
+        ends = _partition_ends(spark, path)
+        # One row for each log partition and task.
+        earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        starts = counts.withColumn("_before", F.coalesce(F.sum("_messages").over(earlier), F.lit(0))).join(ends, "partition", "left")
+        starts = starts.select("partition", "_task", (F.coalesce("next_offset", F.lit(0)) + F.col("_before")).alias("_start"))
+        place = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_arrival"))
+        positioned = rows.withColumn("_place", place).join(starts, ["partition", "_task"]).select(
+            "body",
+            "partition",
+            (F.col("_start") + F.col("_place") - 1).alias("offset"),
+            (F.col("_start") + F.col("_place") - 1).alias("sequence_number"),
+            F.current_timestamp().alias("enqueued_time"),
+            "partition_key",
+        )
+        moved = counts.select("partition", F.col("_messages").alias("next_offset")).union(ends.select("partition", "next_offset"))
+        moved = moved.groupBy("partition").agg(F.sum("next_offset").alias("next_offset"))
+        snapshots.commit_folder(positioned, target, max_messages_per_file, beside={_ENDS: moved.coalesce(1)})
+    finally:
+        rows.unpersist()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+import json
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+
+from rivulet.streaming import snapshots
 
 
 def drain(query: StreamingQuery, stop: bool = True) -> StreamingQuery:
@@ -90,34 +95,29 @@ def start_continuous(stream, query_name: str, checkpoint: str, interval: str = "
     return w.trigger(continuous=interval).start()
 
 
+PROGRESS = "query_id string, batch_id long, input_rows long, metrics string"
+
+
 class ProgressAudit:
-    """Collect the progress of every micro-batch of the queries it watches.
+    """Writes the progress of every micro-batch to a table as the batches finish.
 
-    A ``StreamingQueryListener`` receives one progress event per batch, so
-    nothing is lost however many batches run (unlike ``recentProgress``,
-    which keeps the last few).  Each record holds the batch id, its input
-    rows and any metrics observed with ``DataFrame.observe``.
+    A ``StreamingQueryListener`` receives one progress event per batch, so nothing is
+    lost however many batches run (``recentProgress`` keeps the last few), and what is
+    written outlives the session.  Each batch is one small file below ``path``, named by
+    query and batch, so an event that comes twice counts once.  ``metrics`` holds what
+    was observed with ``DataFrame.observe``, as JSON by name.
     """
 
-    def __init__(self, spark: SparkSession):
-        from pyspark.sql.streaming import StreamingQueryListener
-
+    def __init__(self, spark: SparkSession, path: str):
         audit = self
-        self.spark = spark
-        self.records: dict[str, dict[int, dict]] = {}
+        self.spark, self.path = spark, path.rstrip("/")
 
         class _Listener(StreamingQueryListener):
             def onQueryStarted(self, event):
                 pass
 
             def onQueryProgress(self, event):
-                p = event.progress
-                metrics = {k: v.asDict() for k, v in (p.observedMetrics or {}).items()}
-                audit.records.setdefault(str(p.id), {})[int(p.batchId)] = {
-                    "batch_id": int(p.batchId),
-                    "input_rows": int(p.numInputRows),
-                    "metrics": metrics,
-                }
+                audit._write(event.progress)
 
             def onQueryIdle(self, event):
                 pass
@@ -128,22 +128,27 @@ class ProgressAudit:
         self._listener = _Listener()
         spark.streams.addListener(self._listener)
 
-    def wait_for(self, query, timeout_s: float = 60.0) -> None:
-        """Wait until the listener has seen the query's last completed batch."""
-        import time
+    def _file(self, query: str, batch: int) -> str:
+        return f"{self.path}/{query}-{batch}.json"
 
+    def _write(self, progress) -> None:
+        metrics = {k: v.asDict() for k, v in (progress.observedMetrics or {}).items()}
+        row = {"query_id": str(progress.id), "batch_id": int(progress.batchId), "input_rows": int(progress.numInputRows), "metrics": json.dumps(metrics, default=str)}
+        snapshots.write_file(self.spark, self._file(row["query_id"], row["batch_id"]), json.dumps(row).encode())
+
+    def wait_for(self, query: StreamingQuery, timeout_s: float = 60.0) -> None:
+        """Wait until the query's last completed batch is in the table."""
         last = query.lastProgress
-        if last is None:
-            return
         deadline = time.monotonic() + timeout_s
-        while int(last["batchId"]) not in self.records.get(str(query.id), {}):
+        while last is not None and not snapshots.exists(self.spark, self._file(str(query.id), int(last["batchId"]))):
             if time.monotonic() > deadline:
                 raise TimeoutError("progress events did not arrive")
             time.sleep(0.05)
 
-    def batches(self, query) -> list[dict]:
-        self.wait_for(query)
-        return [self.records[str(query.id)][b] for b in sorted(self.records.get(str(query.id), {}))]
-
     def close(self) -> None:
         self.spark.streams.removeListener(self._listener)
+
+
+def read_progress(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that a ``ProgressAudit`` of this or an earlier session wrote to ``path``."""
+    return spark.read.schema(PROGRESS).json(path)

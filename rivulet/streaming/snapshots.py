@@ -71,9 +71,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def commit_folder(df: DataFrame, final_path: str, max_records_per_file: int = 0) -> bool:
+def commit_folder(df: DataFrame, final_path: str, max_records_per_file: int = 0, beside: dict[str, DataFrame] | None = None) -> bool:
     """Write ``df`` to ``final_path`` all at once, unless it is already there.
 
+    Tables ``beside`` it become subfolders in the same step; readers of ``df`` skip
+    those whose names start with an underscore.
+
     The rows go to a hidden attempt folder beside the target (ignored by
     readers, as its name starts with an underscore), which is then renamed
     into place.  A retry of a write that already committed does nothing and
@@ -92,8 +95,41 @@ def commit_folder(df: DataFrame, final_path: str, max_records_per_file: int = 0)
     fs.mkdirs(parent)
     attempt = jvm.org.apache.hadoop.fs.Path(parent, f"_attempt-{final.getName()}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").option("maxRecordsPerFile", int(max_records_per_file)).parquet(attempt.toString())
+    for name, table in (beside or {}).items():
+        table.write.parquet(f"{attempt.toString()}/{name}")
     if not fs.rename(attempt, final):
         if fs.exists(done):
             return False  # another attempt committed first
         raise OSError(f"could not commit {final_path}")
     return True
+
+
+def newest_child(spark: SparkSession, path: str, holding: str) -> str | None:
+    """The folder below ``path`` that was written last, of those with a complete table ``holding``."""
+    fs, parent, jvm = _fs(spark, path)
+    if not fs.exists(parent):
+        return None
+    children = sorted(fs.listStatus(parent), key=lambda st: -st.getModificationTime())
+    for child in (st.getPath() for st in children if st.isDirectory()):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(child, f"{holding}/_SUCCESS")) and not child.getName().startswith("_"):
+            return child.toString()
+    return None
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` if it doesn't exist, so that a stream can start reading it."""
+    fs, folder, _ = _fs(spark, path)
+    fs.mkdirs(folder)
+    return path
+
+
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file, which appears whole."""
+    fs, target, jvm = _fs(spark, path)
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{target.getName()}")
+    out = fs.create(hidden, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+    fs.rename(hidden, target)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import codec
 from rivulet.operators import devices
-from rivulet.operators.readings import POSITION_COLUMNS, flatten_messages
+from rivulet.operators.readings import POSITION_COLUMNS, flatten_messages, parse_messages
+from rivulet.sources.eventlog import read_log
+from rivulet.streaming.snapshots import commit_folder
 
 
 def flat_with_positions(messages: DataFrame) -> DataFrame:
@@ -30,53 +32,46 @@ def dedupe_by_id(flat: DataFrame) -> DataFrame:
     return flat.where(F.col("id").isNotNull()).dropDuplicates(["id"])
 
 
-def earliest_copy_per_id(flat: DataFrame) -> DataFrame:
-    """Streaming per-id aggregate: the copy with the smallest (enqueued_time, partition, offset).
+def first_positions(messages: DataFrame) -> DataFrame:
+    """Streaming per-id aggregate: the smallest (enqueued_time, partition, offset) of each reading id.
 
-    Run in update mode, each micro-batch emits the ids it touched with their
-    best copy so far and the first and last batch times they were seen; an id
-    is new in this batch exactly when both times equal.  The state is one
-    aggregate per id in the checkpointed state store (no watermark), so a copy
+    Run in update mode, each micro-batch emits the ids it touched with the first and last
+    batch times they were seen; an id is new in this batch exactly when both times equal.
+    The state holds the position and these times only, without a watermark, so a copy
     arriving any later is recognised and dropped.
     """
-    payload = [c for c in flat.columns if c not in ("enqueued_time", "partition", "offset")]
-    best = F.min(
-        F.struct(
-            F.col("enqueued_time").alias("_e"),
-            F.col("partition").alias("_p"),
-            F.col("offset").alias("_o"),
-            *[F.col(c).alias(c) for c in payload],
-        )
-    )
-    seen = flat.where(F.col("id").isNotNull()).withColumn("_seen", F.current_timestamp())
-    return seen.groupBy("id").agg(
-        best.alias("best"),
-        F.min("_seen").alias("_first_seen"),
-        F.max("_seen").alias("_last_seen"),
-    )
+    parsed = parse_messages(messages, keep=("enqueued_time", "partition", "offset"))
+    seen = parsed.select(F.col("r.id").alias("id"), F.struct("enqueued_time", "partition", "offset").alias("at"))
+    seen = seen.where(F.col("id").isNotNull()).withColumn("seen", F.current_timestamp())
+    return seen.groupBy("id").agg(F.min("at").alias("at"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
 
 
 class FirstCopyWriter:
-    """``foreachBatch`` function appending, per micro-batch, the ids first seen in it.
+    """``foreachBatch`` function for ``first_positions``: appends the readings first seen in each micro-batch.
 
-    Each batch is committed to its own folder; a replayed batch finds it
-    already committed and adds nothing.
+    The messages at the new positions are read from the log again, by their enqueue
+    times, so only segments of about this batch are opened.  Each batch is committed to
+    its own folder; a replayed batch finds it already committed and adds nothing.
     """
 
-    def __init__(self, path: str, columns: list[str]):
-        self.path = path
-        self.columns = columns
+    def __init__(self, path: str, log_path: str):
+        self.path, self.log_path = path, log_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
-        out = new.select(
-            *[F.col(f"best.{c}").alias(c) for c in self.columns],
-            F.col("best._p").alias("source_partition"),
-            F.col("best._o").alias("source_offset"),
-        )
-        from rivulet.streaming.snapshots import commit_folder
-
-        commit_folder(out, f"{self.path}/batch={batch_id}")
+        new = batch.where(F.col("first_seen") == F.col("last_seen")).select("at.*").persist()
+        try:
+            span = new.agg(F.min("enqueued_time").alias("first"), F.max("enqueued_time").alias("last"))
+            first, last = span.select(F.unix_micros("first"), F.unix_micros("last")).first()
+            log = read_log(batch.sparkSession, self.log_path)
+            if first is None:
+                log = log.limit(0)
+            else:
+                log = log.where(F.col("enqueued_time").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+            found = log.join(new.select("partition", "offset"), ["partition", "offset"], "left_semi")
+            flat = flatten_messages(found, keep=("partition", "offset"))
+            commit_folder(flat.withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"}), f"{self.path}/batch={batch_id}")
+        finally:
+            new.unpersist()
 
 
 def running_label_counts(readings: DataFrame) -> DataFrame:
@@ -135,8 +130,6 @@ class KeyedUpsert:
         self.fold_every = fold_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from rivulet.streaming.snapshots import commit_folder
-
         commit_folder(batch, f"{self.root.rstrip('/')}/batch={int(batch_id)}")
         if self.fold_every and batch_id > 0 and batch_id % self.fold_every == 0:
             fold_change_log(batch.sparkSession, self.root, self.keys)
