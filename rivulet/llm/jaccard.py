@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from rivulet.session import materialize
 
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_CELLS, _SLICES = 20, 16
+_CELLS, _SLICES = 24, 16
 _SPARE = 3  # percent of a set that is listed beyond what one shared shingle needs
 _WORDS = Memo(lambda word: int.from_bytes(blake2b(word, digest_size=8).digest(), "little"), 150_000)
 
@@ -61,7 +62,10 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 4096) -> Iter
 
 
 def _commonness(docs: DataFrame, size: int) -> np.ndarray:
-    """How often shingles of each hash cell occur in all texts, as a power of two."""
+    """How often shingles of each hash cell occur in all texts: eight levels for each doubling.
+
+    Its 16 MB don't grow with the corpus.
+    """
     slice_ = (1 << _CELLS) // _SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,15 +74,15 @@ def _commonness(docs: DataFrame, size: int) -> np.ndarray:
             for text in batch.column(0):
                 table[shingles(text.as_py(), size) >> np.uint64(64 - _CELLS)] += 1
         for i in range(_SLICES):
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([i]), "counts": [table[i * slice_ : (i + 1) * slice_].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i]), "counts": [zstandard.compress(table[i * slice_ : (i + 1) * slice_], 1)]})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(*map(pa.Array.to_pylist, batch.columns)):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+                sums[i] = sums.get(i, 0) + np.frombuffer(zstandard.decompress(counts), np.uint32).astype(np.uint64)
         for i, counts in sums.items():
-            levels = np.log2(counts + 1.0).astype(np.uint8)
+            levels = np.minimum(8 * np.log2(counts + 1.0), 255).astype(np.uint8)
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i]), "levels": [levels.tobytes()]})
 
     counts = docs.select("text").mapInArrow(count, "slice long, counts binary").repartition(_SLICES, "slice")

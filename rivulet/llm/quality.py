@@ -30,7 +30,7 @@ def _code(unit: str) -> int:
     shape = unit
     for pattern, sign in _SHAPES:
         shape = pattern.sub(sign, shape)
-    return crc32(shape[:16].encode()) << 32 | crc32(unit.lower().encode())
+    return crc32(shape.encode()) << 32 | crc32(unit.lower().encode())
 
 
 _CODES = Memo(_code, 300_000)

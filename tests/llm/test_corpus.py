@@ -101,9 +101,9 @@ def test_decontamination(spark):
 
 def test_copies_leave_no_blank_documents(spark):
     text = " ".join(f"w{i}" for i in range(60)) + "\n\n"
-    docs = spark.createDataFrame([(1, text), (2, text), (3, "\n"), (4, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, text, "kept"), (2, text, "kept"), (3, "\n", "kept"), (4, None, "kept")], "doc_id long, text string, had_text string")
     left = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
-    assert sorted(map(tuple, left)) == [(1, text), (3, "\n"), (4, None)]
+    assert sorted(map(tuple, left)) == [(1, text, "kept"), (3, "\n", "kept"), (4, None, "kept")]
 
 
 def test_similar_documents_with_repeated_and_null_ids(spark):
