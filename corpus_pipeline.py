@@ -14,16 +14,19 @@ from rivulet.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below one half."""
+    """Drop documents that the quality classifier scores below one half; null texts are scored as empty ones."""
     weights = quality.train(labelled_for_training(docs, load(spark, sf_dir, "labels")))
     return docs.where(quality.score(F.col("text"), weights) >= 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs, and documents that consist of such copies."""
-    some = F.col("text").rlike(r"\S")
-    left = lines.drop_repeated_runs(docs.withColumn("had_text", some))
-    return left.where(some | ~F.coalesce("had_text", F.lit(False))).drop("had_text")
+    """Delete later copies of line runs, and documents that consist of such copies.
+
+    Null and blank texts stay as they are.
+    """
+    some, had_text = F.col("text").rlike(r"\S"), max(docs.columns, key=len) + "_"  # a name that no column has
+    left = lines.drop_repeated_runs(docs.withColumn(had_text, some))
+    return left.where(some | ~F.coalesce(had_text, F.lit(False))).drop(had_text)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +45,7 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out, and drop documents that mostly consist of them."""
+    """Cut benchmark passages out, and drop documents that mostly consist of them; null texts stay."""
     return decontaminate.remove_leaks(docs, load(spark, sf_dir, "benchmark"))
 
 
