@@ -34,11 +34,12 @@ def parse_body(text: Column | str, schema: StructType = READING_SCHEMA) -> Colum
     """Parse JSON text into a struct under a declared schema.
 
     Field names are case-sensitive, a wrongly typed field is null on its own,
-    extra fields are ignored; text that is not exactly one JSON object gives a
-    null struct.
+    extra fields are ignored; text that is not exactly one JSON object gives no
+    fields.
     """
     t = _col(text)
-    return F.when(is_json_object(t), F.from_json(t, schema, STRICT_JSON))
+    # Whatever else the standard doesn't allow leaves the fields null.
+    return F.when(_one_value(t) & F.json_object_keys(t).isNotNull(), F.from_json(t, schema, STRICT_JSON))
 
 
 # Only what the JSON standard allows.
@@ -50,7 +51,7 @@ def is_json_object(text: Column | str) -> Column:
     t = _col(text)
     # Skips all fields; unlike the JSON functions it refuses what the standard doesn't allow.
     read = F.from_json(t, f"{CORRUPT_COLUMN} string", STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    return F.coalesce(_one_value(t) & read.isNotNull() & read[CORRUPT_COLUMN].isNull(), F.lit(False))
+    return F.coalesce(_one_value(t) & read[CORRUPT_COLUMN].isNull(), F.lit(False))
 
 
 def is_json(text: Column | str) -> Column:

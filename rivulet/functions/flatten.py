@@ -1,10 +1,8 @@
-"""Flatten a nested struct column into named top-level columns."""
+"""Fields inside struct columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -14,16 +12,3 @@ def leaf(struct_col: str, path: str) -> Column:
     for part in path.split("."):
         c = c.getField(part)
     return c
-
-
-def flatten_struct(df: DataFrame, struct_col: str, paths: Iterable[tuple[str, str]], keep: Iterable[str] = ()) -> DataFrame:
-    """Select ``(name, path)`` leaves of ``struct_col`` as flat columns, in order.
-
-    Raises if two leaves would get the same output name.
-    """
-    paths = list(paths)
-    names = [n for n, _ in paths] + list(keep)
-    dupes = {n for n in names if names.count(n) > 1}
-    if dupes:
-        raise ValueError(f"flattening would repeat column names: {sorted(dupes)}")
-    return df.select(*[F.col(k) for k in keep], *[leaf(struct_col, p).alias(n) for n, p in paths])

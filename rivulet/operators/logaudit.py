@@ -15,11 +15,6 @@ LATE_NS = 10 * 60 * 1_000_000_000
 SEQUENCE_BUCKET = 1 << 16
 
 
-def _total(df: DataFrame) -> DataFrame:
-    """A one-row frame holding ``df``'s row count (a scalar side with a proven size of one row)."""
-    return df.agg(F.count(F.lit(1)).alias("_all"))
-
-
 def partition_key_skew(messages: DataFrame) -> DataFrame:
     """Per sender key (null a key of its own): messages, share of all, distinct partitions."""
     per_key = messages.groupBy("partition_key").agg(

@@ -49,11 +49,6 @@ def read_warehouse(spark: SparkSession, table: str, url: str | None = None, prop
     return spark.table(table)
 
 
-def export_table(spark: SparkSession, source_path: str, table: str, fmt: str = "parquet", **target) -> int:
-    """Append the committed snapshot of a stored table to a warehouse table."""
-    return append_to_warehouse(spark.read.format(fmt).load(source_path), table, **target)
-
-
 class BatchExporter:
     """``foreachBatch`` function exporting each micro-batch once.
 

@@ -67,12 +67,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` writes to the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def materialize(df):
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 

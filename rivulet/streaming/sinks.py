@@ -4,7 +4,7 @@
   checkpoint; exactly-once through the sink's manifest.
 * ``start_memory_sink``: a named, growing in-memory table for previews and SQL
   on a live stream.  It lives on the driver, so it is for small results only.
-* ``overwrite_table`` / ``append_table``: batch writes of a whole table.
+* ``overwrite_table``: a batch write of a whole table.
 * ``append_to_warehouse``: the export entry point (JDBC or a catalog table).
 """
 
@@ -78,22 +78,10 @@ def overwrite_table(df: DataFrame, root: str, max_records_per_file: int | None =
     """Replace a stored table's contents with ``df``; returns the folder of the new contents.
 
     The table is a snapshot root: the new contents become its newest
-    snapshot, which readers (and ``current_table``) take, so the old
+    snapshot, which readers take, so the old
     contents are replaced for readers at once and nothing is deleted.
     """
     from rivulet.streaming import snapshots
 
     version = snapshots.write_next(df, root, max_records_per_file=max_records_per_file)
     return snapshots.snapshot_path(root, version)
-
-
-def current_table(spark, root: str) -> str:
-    """Folder of the newest contents of a table written by ``overwrite_table``."""
-    from rivulet.streaming import snapshots
-
-    return snapshots.snapshot_path(root, snapshots.versions(spark, root)[-1])
-
-
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append ``df`` to a stored table."""
-    df.write.mode("append").format(fmt).save(path)

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rivulet.operators import devices
 from rivulet.operators.ordering import with_positions
 from rivulet.operators.sequences import with_previous, with_running
 from tests.helpers import rows_of
@@ -95,3 +96,9 @@ def test_positions_are_complete_when_keys_tie(spark):
     low, high, count = found.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first()
     assert (low, high, count) == (1, n, n)
     assert found.where("k = 2").agg(F.max("pos")).first()[0] == n // 3
+
+
+def test_index_gaps_at_the_ends_of_64_bits(spark):
+    rows = [("a", -(2**63)), ("a", 2**63 - 1), ("b", -(2**63)), ("b", -(2**63) + 2)]
+    found = devices.index_gaps_per_device(spark.createDataFrame(rows, "Device string, Index long"))
+    assert sorted((r.Device, r.gaps, r.missing) for r in found.collect()) == [("a", 1, None), ("b", 1, 1)]

@@ -260,3 +260,43 @@ def test_cut_bodies_have_no_fields(spark):
     assert parsed.where("r.Device is not null or r.x is not null or r.geolocation is not null").count() == 0
     typed = spark.createDataFrame([('{"Device": "d", "x": "NaN", "Index": "7"}',)], "t string").select(codec.parse_body("t").alias("r"))
     assert typed.select("r.Device", "r.x", "r.Index").first() == ("d", None, None)
+
+
+def test_consumer_keeps_to_its_message_cap(spark, scratch):
+    from rivulet.plans import consume
+
+    log = os.path.join(scratch, "log")
+    write_log(_messages(spark), log, max_messages_per_file=30, segments=1)
+    q = consume.start_consumer(spark, log, consume.ConsumerRun.under(scratch), "capped_consumer", messages_per_batch=100, messages_per_file=30)
+    running.drain(q)
+    sizes = [p["input_rows"] for p in running.batch_progress(q) if p["input_rows"]]
+    assert sum(sizes) == 250 and 30 < max(sizes) <= 100
+    with pytest.raises(ValueError):
+        consume.start_consumer(spark, log, consume.ConsumerRun.under(scratch), messages_per_batch=10, messages_per_file=30)
+
+
+def test_publishing_reads_no_earlier_message(spark, scratch, monkeypatch):
+    from rivulet.sources import eventlog
+
+    log = os.path.join(scratch, "log")
+    write_log(_messages(spark), log, 1000)
+    messages = eventlog.envelope(spark.range(100).selectExpr("cast(id as string) body"), F.col("body"), None, 5).repartition(3)
+    eventlog.publish_batch(messages, 0, log, 1000, "a")
+    monkeypatch.setattr(eventlog, "read_log", None)
+    eventlog.publish_batch(messages, 1, log, 1000, "a")
+    found = read_log(spark, log)
+    assert found.count() == found.select("partition", "offset").distinct().count() == 450
+    late = found.where("offset >= 350").groupBy("partition").agg(F.count("*").alias("n"), (F.max("offset") - F.min("offset") + 1).alias("range"))
+    assert all(r.n == r.range for r in late.collect())
+
+
+def test_progress_outlives_its_listener(spark, scratch):
+    log, path = os.path.join(scratch, "log"), os.path.join(scratch, "progress")
+    write_log(_messages(spark), log, 100, segments=1)
+    audit = running.ProgressAudit(spark, path)
+    q = _noop(stream_log(spark, log).observe("seen", F.count("*").alias("n")), scratch, "progress_test")
+    running.drain(q)
+    audit.wait_for(q)
+    audit.close()
+    rows = running.read_progress(spark, path).where("input_rows > 0").select("batch_id", "input_rows", F.get_json_object("metrics", "$.seen.n").cast("int")).collect()
+    assert sorted(map(tuple, rows)) == [(0, 100, 100), (1, 100, 100), (2, 50, 50)]
