@@ -8,13 +8,15 @@ reading id.  Reports over the warehouse use its distinct rows with an id.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet import configure
 from rivulet.session import materialize
 from rivulet import tables as T
-from rivulet.operators import devices, logaudit, motion, sketches, timeline, warehouse
+from rivulet.operators import clock, devices, logaudit, motion, privacy, sketches, timeline, warehouse
 from rivulet.operators.readings import distinct_rows, readings, warehouse_readings
 
 
@@ -56,6 +58,12 @@ def kmeans_motion_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return motion.kmeans(motion.kmeans_points(_warehouse(spark, folder)), k=7, max_rounds=100)
 
 
+def share_anonymous_readings(spark: SparkSession, folder: str, secret: bytes | None = None, k: int = 5) -> DataFrame:
+    """The warehouse for research; without a ``secret``, codes can't be matched with any other release."""
+    configure(spark)
+    return privacy.share_anonymous(T.load(spark, folder, T.FLAT_READINGS), secret or secrets.token_bytes(32), k)
+
+
 def reconcile_warehouse_with_log(spark: SparkSession, folder: str) -> DataFrame:
     """Readings that the warehouse table lacks, has changed, holds twice, or alone holds."""
     log = readings(_messages(spark, folder))
@@ -128,6 +136,10 @@ def activity_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.activity_transitions(_stored_readings(spark, folder, "Device", "gt", "creation_ns", "Index", "id"))
 
 
+def resample_to_common_clock(spark: SparkSession, folder: str) -> DataFrame:
+    return clock.resample(_readings(spark, folder))
+
+
 def approx_users_per_country_hour(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_users_per_country_hour(_readings(spark, folder))
 

@@ -37,12 +37,23 @@ def snapshot_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version}"
 
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot."""
+def current_path(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete snapshot."""
     vs = versions(spark, root)
     if not vs:
         raise FileNotFoundError(f"no snapshot under {root}")
-    return spark.read.parquet(snapshot_path(root, vs[-1]))
+    return snapshot_path(root, vs[-1])
+
+
+def next_path(spark: SparkSession, root: str) -> str:
+    """Where the next snapshot goes, past unfinished ones too."""
+    vs = versions(spark, root, complete=False)
+    return snapshot_path(root, vs[-1] + 1 if vs else 0)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete snapshot."""
+    return spark.read.parquet(current_path(spark, root))
 
 
 def write_next(df: DataFrame, root: str, max_records_per_file: int | None = None) -> int:
