@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+_PACKAGE = "path string, bytes long"
 _ENTRY = "path string, offset long, length long"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
@@ -120,7 +121,8 @@ def with_revisits(pages: DataFrame, least: int = 100) -> DataFrame:
 
     Of pages with equal payloads of at least ``least`` bytes the smallest page_id
     keeps its payload.  Null html is an empty payload.  Pages without an id, and
-    repeated rows of the first page, keep theirs if no smaller id has it.
+    repeated rows of the first page, keep theirs if no smaller id has it.  An empty
+    table gives no records, and other columns are ignored.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(
@@ -130,7 +132,10 @@ def with_revisits(pages: DataFrame, least: int = 100) -> DataFrame:
     sizes = rows.where(F.col("payload_bytes") >= least).groupBy("payload_digest")
     first = sizes.agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     again = F.when(~F.col("page_id").eqNullSafe(F.col("refers_to")), F.col("refers_to"))
-    return rows.join(first, "payload_digest", "left").withColumn("refers_to", again)
+    # Shorter pages, many of them equal, match nothing and spread by their ids.
+    key = F.when(F.col("payload_bytes") >= least, F.col("payload_digest")).otherwise(F.xxhash64("page_id", "url").cast("string"))
+    first = first.withColumnRenamed("payload_digest", "key")
+    return rows.withColumn("key", key).join(first, "key", "left").drop("key").withColumn("refers_to", again)
 
 
 def write_archives(records: DataFrame, path: str, date: str, package_bytes: int = 256 << 20) -> None:
@@ -156,16 +161,17 @@ def write_archives(records: DataFrame, path: str, date: str, package_bytes: int
                         offset += len(record)
                         page = next(pages, None)
                 package.writestr(INDEX, "\n".join(index))
-            yield pa.RecordBatch.from_pydict({"path": [f"{path}/packages/{name}"]})
+            yield pa.RecordBatch.from_pydict({"path": [f"{path}/packages/{name}"], "bytes": [offset]})
 
-    records.mapInArrow(run, "path string").write.parquet(f"{path}/written")
+    records.mapInArrow(run, _PACKAGE).write.parquet(f"{path}/written")
 
 
-def read_archives(spark: SparkSession, path: str, span: int = 8 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, span: int = 1 << 20, task_bytes: int = 128 << 20) -> DataFrame:
     """All records of the packages under ``path``.
 
     Indexes are read first; their entries are then dealt out in ranges of about
-    ``span`` bytes, so one large package is read by many tasks.
+    ``span`` bytes, so one large package is read by many tasks.  A task reads up to
+    about ``task_bytes``, or less where the archives are too small to keep all cores busy.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,6 +204,10 @@ def read_archives(spark: SparkSession, path: str, span: int = 8 << 20) -> DataFr
                     rows = []
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = spark.read.schema("path string").parquet(f"{path}/written").mapInArrow(entries, _ENTRY)
+    written = spark.read.schema(_PACKAGE).parquet(f"{path}/written")
+    size = written.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    # A fixed number: the entries are small, and adaptive execution would put them all into one task.
+    tasks = max(1, size // task_bytes, min(size // span, 2 * spark.sparkContext.defaultParallelism))
+    found = written.select("path").mapInArrow(entries, _ENTRY)
     part = (F.col("offset") / span).cast("long")
-    return found.repartition("path", part).sortWithinPartitions("path", "offset").mapInArrow(records, RECORD)
+    return found.repartition(tasks, "path", part).sortWithinPartitions("path", "offset").mapInArrow(records, RECORD)

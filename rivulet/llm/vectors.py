@@ -7,6 +7,7 @@ orders share enough pivots, and the cosine decides.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +20,31 @@ from rivulet.llm.graph import components
 from rivulet.session import materialize
 
 
-def choose_pivots(vectors: DataFrame, pivots: int, sample: int = 2048, apart: float = 0.7) -> np.ndarray:
-    """Up to ``pivots`` unit vectors out of ``sample``, no two closer than cosine ``apart``."""
-    rows = vectors.orderBy(F.xxhash64("node"), "node").limit(sample).select("unit").collect()
-    chosen: list[np.ndarray] = []
-    for unit in (np.array(r.unit) for r in rows):
-        if len(chosen) < pivots and (not chosen or np.max(np.array(chosen) @ unit) < apart):
-            chosen.append(unit)
-    return np.array(chosen)
+def choose_pivots(vectors: DataFrame, pivots: int) -> np.ndarray:
+    """``pivots`` unit vectors out of a sample some four times as large.
+
+    No two are closer than a cosine of 0.7, so a group of near copies doesn't take
+    several.  Where vectors are too much alike for that, closer ones fill up.
+    """
+    rows = vectors.orderBy(F.xxhash64("node"), "node").limit(4 * pivots + 1024).select("unit").collect()
+    sample = np.array([r.unit for r in rows])
+    chosen: list[int] = []
+    nearest = np.full(len(sample), -1.0)  # cosine of the closest pivot
+    for apart in (0.7, 0.8, 0.9):
+        for i in range(len(sample)):
+            if len(chosen) < pivots and nearest[i] < apart:
+                chosen.append(i)
+                nearest = np.maximum(nearest, sample @ sample[i])
+    return sample[chosen]
+
+
+def pivot_count(vectors: int) -> int:
+    """Pivots for an index of so many vectors.
+
+    They grow with the square root, and pairs in lists thus with the power of 1.5, up
+    to 2048 pivots, whose sample still fits the session.
+    """
+    return min(2048, max(128, math.isqrt(16 * vectors)))
 
 
 def _units(vectors: DataFrame) -> DataFrame:
@@ -44,13 +62,28 @@ def _units(vectors: DataFrame) -> DataFrame:
     return rows.select("vec_id", "label", F.when(F.col("x").isNotNull(), F.xxhash64("label", "x")).alias("node"), unit)
 
 
-def link_vectors(
-    vectors: DataFrame, least: float = 0.93, pivots: int = 128, nearest: int = 8, shared: int = 2, part: int = 1024
-) -> DataFrame:
+def inverted_lists(nodes: DataFrame, nearest: int = 8) -> DataFrame:
+    """``nodes`` (node, unit, dim) once for each of their ``nearest`` pivots, with ``pivot`` and all ``pivots`` in order."""
+    sizes = nodes.groupBy("dim").count().collect()
+    points = {r.dim: choose_pivots(nodes.where(F.col("dim") == r.dim), pivot_count(r["count"])) for r in sizes}
+
+    @F.pandas_udf("array<int>")
+    def order(units: pd.Series) -> pd.Series:
+        out = []
+        for u in units:
+            near = points[len(u)] @ u
+            out.append(np.argsort(-near, kind="stable")[:nearest].astype(np.int32))
+        return pd.Series(out)
+
+    return nodes.withColumn("pivots", order("unit")).withColumn("pivot", F.explode("pivots"))
+
+
+def link_vectors(vectors: DataFrame, least: float = 0.93, nearest: int = 8, shared: int = 2, part: int = 1024) -> DataFrame:
     """vec_id, n_links, component_id and kept of ``vectors`` (vec_id, embedding, label).
 
     Vectors of the same label link at a cosine of ``least`` or more.  Those with a
     null label, no direction, or null or non-finite components link with nothing.
+    An empty table gives no rows, and other columns are ignored.
     Copies of a vector are compared once and counted.  Candidates share ``shared``
     of their ``nearest`` pivots, or all of them where vectors are too much alike to
     give that many.  Lists longer than ``part`` are split, and each pair of parts is
@@ -61,18 +94,7 @@ def link_vectors(
         F.first("label").alias("label"), F.first("unit").alias("unit"), F.count("*").alias("copies")
     )
     nodes = materialize(nodes.withColumn("dim", F.size("unit")))
-    points = {r.dim: choose_pivots(nodes.where(F.col("dim") == r.dim), pivots) for r in nodes.select("dim").distinct().collect()}
-
-    @F.pandas_udf("array<int>")
-    def order(units: pd.Series) -> pd.Series:
-        out = []
-        for u in units:
-            near = points[len(u)] @ u
-            out.append(np.argsort(-near, kind="stable")[:nearest].astype(np.int32))
-        return pd.Series(out)
-
-    described = nodes.withColumn("pivots", order("unit"))
-    listed = materialize(described.withColumn("pivot", F.explode("pivots")))
+    listed = materialize(inverted_lists(nodes, nearest))
     key = ["label", "dim", "pivot"]
     parts = listed.groupBy(key).agg(F.ceil(F.count("*") / part).cast("int").alias("parts"), F.count("*").alias("size"))
     placed = listed.join(parts.where("size > 1"), key).withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
@@ -111,14 +133,22 @@ def _compare(rows: list[tuple], least: float, shared: int) -> pa.RecordBatch:
     """Links of one list, or of two of its parts: a vector, its smallest neighbour in each group, and its number of links."""
     _, _, pivot, low, high, own, node, copies, unit, orders = zip(*rows)
     unit, node, copies, own = np.array(unit), np.array(node), np.array(copies), np.array(own)
-    marks = np.zeros((len(rows), max(map(max, orders)) + 1), np.float32)
-    marks[np.repeat(np.arange(len(rows)), [len(o) for o in orders]), np.concatenate(orders)] = 1
-    linked = (unit @ unit.T >= least) & (marks @ marks.T >= min(shared, len(orders[0])))
-    before = marks[:, : pivot[0]]
-    linked &= before @ before.T == 0  # each pair counts in the first list that both are in
+    orders = np.array(orders)
+    linked = unit @ unit.T >= least
     if low[0] != high[0]:
         linked &= own[:, None] != own[None, :]
     np.fill_diagonal(linked, False)
+    # The product is the cheapest first test; the pivots of the few pairs left are counted one by one.
+    left, right = np.nonzero(linked)
+    for at in range(0, len(left), 1 << 18):
+        a, b = left[at : at + (1 << 18)], right[at : at + (1 << 18)]
+        common, first = np.zeros(len(a), np.int8), np.full(len(a), pivot[0])
+        for i in range(orders.shape[1]):
+            both = (orders[b] == orders[a, i][:, None]).any(axis=1)
+            common += both
+            first = np.where(both, np.minimum(first, orders[a, i]), first)
+        # Each pair counts in the first list that both are in.
+        linked[a, b] = (common >= min(shared, orders.shape[1])) & (first == pivot[0])
     label = np.arange(len(rows))
     while True:  # the smallest index that links reach
         near = np.minimum(label, np.where(linked, label[None, :], len(rows)).min(axis=1, initial=len(rows)))

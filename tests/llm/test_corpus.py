@@ -69,6 +69,19 @@ def test_archives_round_trip(spark, scratch):
         assert again or bytes(r.payload) == body
 
 
+def test_archives_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(400).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 512), 3) html").coalesce(1)
+    archives.write_archives(archives.with_revisits(pages), scratch, "2024-01-01T00:00:00Z")
+    found = archives.read_archives(spark, scratch, span=4000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 1 and sum(r["count"] for r in found) == 400
+
+
+def test_no_pages(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    archives.write_archives(archives.with_revisits(pages), scratch, "2024-01-01T00:00:00Z")
+    assert archives.read_archives(spark, scratch).count() == 0
+
+
 def test_large_zip_directories_are_parsed():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as package:

@@ -72,6 +72,17 @@ def test_similar_vectors_with_a_common_direction(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == expected
 
 
+@pytest.mark.parametrize("common", [0.0, 2.0])
+def test_vectors_in_lists_grow_less_than_quadratically(spark, common):
+    def pairs(n: int) -> int:
+        units = np.random.default_rng(n).normal(size=(n, 24)) + common
+        units /= np.linalg.norm(units, axis=1)[:, None]
+        nodes = spark.createDataFrame([(i, u, 24) for i, u in enumerate(units.tolist())], "node long, unit array<double>, dim int")
+        return sum(r["count"] ** 2 for r in vectors.inverted_lists(nodes).groupBy("pivot").count().collect())
+
+    assert pairs(8000) < 11 * pairs(2000)  # 16 times as many pairs in all
+
+
 def test_repeated_lines(spark):
     line = lambda name, words: " ".join(f"{name}{i}" for i in range(words))
     a, b, c, short = line("a", 30), line("b", 25), line("c", 60), line("s", 5)
