@@ -75,8 +75,12 @@ def repeated_runs(docs: DataFrame, least: int = 50) -> DataFrame:
     tail = levels.select("doc", F.col("i").alias("c"), "k", F.col("rank").alias("tail"))
     runs = materialize(runs.join(head, ["doc", "a", "k"]).join(tail, ["doc", "c", "k"]))
     place, interval = F.struct("doc_id", "doc", "a"), ["size", "head", "tail"]
-    first = runs.groupBy(interval).agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    later = runs.join(first, interval).where(place != F.col("kept")).select("doc", "a", "b")
+    first = materialize(runs.groupBy(interval).agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1"))
+    # A passage that very many documents hold isn't shuffled to one task.  Fewer than 2,000 can be so frequent.
+    often = F.col("n") * 2000 > runs.count()
+    hot = F.broadcast(first.where(often))
+    rest = runs.join(hot, interval, "left_anti").join(first.where(~often), interval)
+    later = runs.join(hot, interval).unionByName(rest).where(place != F.col("kept")).select("doc", "a", "b")
 
     # Overlapping and touching ranges of a document become one.
     before = F.max("b").over(Window.partitionBy("doc").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1))

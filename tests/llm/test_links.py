@@ -97,6 +97,15 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_runs(table.limit(0)).count() == 0
 
 
+def test_rare_and_frequent_passages(spark):
+    """Passages in two documents each, beside one that half of all documents hold."""
+    line = lambda name: " ".join(f"{name}-{i}" for i in range(50))
+    rows = [(n, f"{line('all')}\nend {n}" if n % 2 else f"{line(n // 4)}\nend {n}") for n in range(6000)]
+    found = lines.drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = lambda n: n == 1 or n % 4 == 0
+    assert sorted(map(tuple, found)) == [(n, t if kept(n) else f"end {n}") for n, t in rows]
+
+
 def test_repeated_lines_with_other_white_space(spark):
     text = "\n".join(" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
     rows = [(1, text), (2, "own\r\n\t" + text.replace("\n", "\r\n\r\n\t") + "\r")]
