@@ -300,3 +300,16 @@ def test_progress_outlives_its_listener(spark, scratch):
     audit.close()
     rows = running.read_progress(spark, path).where("input_rows > 0").select("batch_id", "input_rows", F.get_json_object("metrics", "$.seen.n").cast("int")).collect()
     assert sorted(map(tuple, rows)) == [(0, 100, 100), (1, 100, 100), (2, 50, 50)]
+
+
+def test_preview_is_held_by_the_executors(spark, scratch):
+    from rivulet.streaming.sinks import start_preview
+
+    log, root, cp = (os.path.join(scratch, name) for name in ("log", "preview", "cp"))
+    write_log(_messages(spark), log, 100, segments=1)
+    for _ in range(2):  # a restart shows the earlier batches too
+        q = start_preview(stream_log(spark, log).select("offset"), "preview_test", root, cp)
+        q.processAllAvailable()
+        assert running.stop_by_name(spark, "preview_test", only={q.id})
+        assert sorted(r.offset for r in spark.sql("SELECT * FROM preview_test").collect()) == list(range(100, 350))
+    assert spark.table("preview_test")._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation") == 3
