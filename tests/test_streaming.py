@@ -313,3 +313,12 @@ def test_preview_is_held_by_the_executors(spark, scratch):
         assert running.stop_by_name(spark, "preview_test", only={q.id})
         assert sorted(r.offset for r in spark.sql("SELECT * FROM preview_test").collect()) == list(range(100, 350))
     assert spark.table("preview_test")._jdf.queryExecution().withCachedData().toString().count("InMemoryRelation") == 3
+
+
+def test_checkpoints_on_mounted_folders_are_renamed_directly(spark):
+    from rivulet import configure, session
+
+    configure(spark)
+    assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass").endswith("FileSystemBasedCheckpointFileManager")
+    assert session._is_mounted("/mnt/shared") and session._is_mounted("file:///mnt/shared")
+    assert not session._is_mounted("hdfs://host/shared")
