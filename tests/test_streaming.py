@@ -322,3 +322,35 @@ def test_checkpoints_on_mounted_folders_are_renamed_directly(spark):
     assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass").endswith("FileSystemBasedCheckpointFileManager")
     assert session._is_mounted("/mnt/shared") and session._is_mounted("file:///mnt/shared")
     assert not session._is_mounted("hdfs://host/shared")
+
+
+def test_logs_of_a_long_landing_stay_short(spark, scratch):
+    from rivulet import configure
+
+    configure(spark)
+    quick = {"spark.sql.streaming.minBatchesToRetain": "2", "spark.sql.streaming.fileSink.log.compactInterval": "3", "spark.sql.streaming.fileSource.log.compactInterval": "3"}
+    before = {key: spark.conf.get(key, None) for key in quick}
+    landing = os.path.join(scratch, "in")
+    run = ingest.LandingRun.under(scratch)
+    logs = [os.path.join(run.table, "_spark_metadata"), os.path.join(run.checkpoint, "sources", "0")]
+
+    def land(first):
+        for i in range(first, first + 9):
+            _write(landing, f"a{i}.json", [f'{{"Index":{i}}}'], 1_710_000_000 + i)
+        running.await_self_stop(ingest.start_landing(spark, landing, run, f"short_logs_{first}", trigger={"availableNow": True}))
+
+    try:
+        for key, value in quick.items():
+            spark.conf.set(key, value)
+        land(0)
+        minute_ago = time.time() - 60
+        for log in logs:
+            for name in os.listdir(log):
+                os.utime(os.path.join(log, name), (minute_ago, minute_ago))
+        land(9)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    for log in logs:
+        assert not {"0", "1", "2.compact", "3"} & set(os.listdir(log))
+    assert sorted(r.User_ID for r in table_scan(spark, run.table).collect()) == list(range(18))
