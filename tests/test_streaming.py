@@ -354,3 +354,24 @@ def test_logs_of_a_long_landing_stay_short(spark, scratch):
     for log in logs:
         assert not {"0", "1", "2.compact", "3"} & set(os.listdir(log))
     assert sorted(r.User_ID for r in table_scan(spark, run.table).collect()) == list(range(18))
+
+
+def test_state_is_kept_in_few_partitions_as_changes(spark, scratch):
+    from rivulet import configure
+
+    configure(spark)
+    log = os.path.join(scratch, "log")
+    write_log(_messages(spark), log, max_messages_per_file=1000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        keys = stream_log(spark, log).groupBy("partition_key").count()
+        running.drain(start_memory_sink(keys, "few_partitions", "complete", checkpoint=os.path.join(scratch, "cp")))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = os.path.join(scratch, "cp", "state", "0")
+    partitions = [name for name in os.listdir(state) if name.isdigit()]
+    assert len(partitions) == 16
+    assert all(any(f.endswith(".changelog") for f in os.listdir(os.path.join(state, p))) for p in partitions)
+    assert {r["partition_key"]: r["count"] for r in spark.table("few_partitions").collect()} == {f"k{i}": 50 for i in range(5)}
