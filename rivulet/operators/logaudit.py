@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import codec
+from rivulet.functions.flatten import with_once
 from rivulet.functions.schemas import READING_FIELDS, READING_SCHEMA
 from rivulet.operators.readings import flatten_messages
 from rivulet.operators.sequences import with_previous, with_running
@@ -119,46 +120,51 @@ def bad_message_reason(body: Column | str = "body") -> Column:
     """
     b = F.col(body) if isinstance(body, str) else body
     text = codec.decode_body(b)
-    parsed = F.from_json(text, READING_SCHEMA, codec.STRICT_JSON)
     is_object = codec.is_json_object(text)
-    wrong = F.lit(False)
-    for f in _INTEGER_FIELDS + _NUMBER_FIELDS + ("geolocation",):
-        wrong = wrong | (_present(text, f) & parsed.getField(f).isNull())
-    id_ = parsed.getField("id")
+
+    def fault(parsed: Column) -> Column:
+        wrong = F.lit(False)
+        for f in _INTEGER_FIELDS + _NUMBER_FIELDS + ("geolocation",):
+            wrong = wrong | (_present(text, f) & parsed.getField(f).isNull())
+        id_ = parsed.getField("id")
+        return F.when(wrong, "bad_type").when(id_.isNull() | (id_ == ""), "missing_id")
+
     return (
         F.when(F.octet_length(b) == 0, "empty")
         .when(~F.is_valid_utf8(text), "invalid_utf8")
         .when(~is_object, "not_json_object")
-        .when(wrong, "bad_type")
-        .when(id_.isNull() | (id_ == ""), "missing_id")
+        .otherwise(F.transform(F.array(F.from_json(text, READING_SCHEMA, codec.STRICT_JSON)), fault)[0])  # parses it once
     )
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Bad messages with their reason: partition, offset, reason, body (bytes unchanged)."""
     return (
-        messages.select("partition", "offset", bad_message_reason("body").alias("reason"), "body")
+        with_once(messages.select("partition", "offset", "body"), reason=bad_message_reason("body"))
         .where(F.col("reason").isNotNull())
+        .select("partition", "offset", "reason", "body")
     )
 
 
 def good_messages(messages: DataFrame) -> DataFrame:
     """Messages that pass every check."""
-    return messages.where(bad_message_reason("body").isNull())
+    return with_once(messages, reason=bad_message_reason("body")).where(F.col("reason").isNull()).drop("reason")
 
 
 def start_quarantine(spark, messages: DataFrame, folder: str, name: str):
     """Split a message stream into two checkpointed tables under ``folder``.
 
     ``good``: flat readings of the messages that pass every check;
-    ``quarantine``: the others with their reason.  Two independent narrow
+    ``quarantine``: the others with their reason.  Two independent
     queries on the same source, each with its own checkpoint, so neither
-    caches or re-reads the other's input.
+    caches or re-reads the other's input.  Each judges its messages on all cores.
     """
     import os
 
+    from rivulet.sources.eventlog import spread
     from rivulet.streaming.sinks import start_file_sink
 
+    messages = spread(messages, "partition", "offset")
     good = start_file_sink(
         flatten_messages(good_messages(messages)),
         os.path.join(folder, "good"),

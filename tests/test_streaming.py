@@ -375,3 +375,29 @@ def test_state_is_kept_in_few_partitions_as_changes(spark, scratch):
     assert len(partitions) == 16
     assert all(any(f.endswith(".changelog") for f in os.listdir(os.path.join(state, p))) for p in partitions)
     assert {r["partition_key"]: r["count"] for r in spark.table("few_partitions").collect()} == {f"k{i}": 50 for i in range(5)}
+
+
+@pytest.fixture
+def tasks_kept_apart(spark):
+    """Shuffles of few rows keep all their tasks."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_quarantine_judges_one_segment_in_many_tasks(spark, scratch, tasks_kept_apart):
+    from rivulet.operators import logaudit
+
+    log = os.path.join(scratch, "log")
+    # Every second body is cut off, made up for the test.
+    cut = F.when(F.col("offset") % 2 == 0, F.expr("substring(body, 1, 5)")).otherwise(F.col("body"))
+    write_log(_messages(spark).withColumn("body", cut), log, max_messages_per_file=1000, segments=1)
+    for query in logaudit.start_quarantine(spark, stream_log(spark, log), scratch, "quarantine_tasks"):
+        running.drain(query)
+    bad, good = (table_scan(spark, os.path.join(scratch, name)) for name in ("quarantine", "good"))
+    assert {(r.offset % 2, r.reason) for r in bad.collect()} == {(0, "not_json_object")}
+    assert bad.count() == good.count() == 125
+    assert bad.select(F.input_file_name()).distinct().count() > 1
+    assert good.select(F.input_file_name()).distinct().count() > 1
