@@ -10,15 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions import codec
+from rivulet.functions.flatten import with_once
+from rivulet.functions.schemas import READING_SCHEMA
 from rivulet.operators import devices
-from rivulet.operators.readings import POSITION_COLUMNS, flatten_messages, parse_messages
-from rivulet.sources.eventlog import read_log
+from rivulet.operators.readings import POSITION_COLUMNS, flatten_messages, flatten_parsed, parse_messages
+from rivulet.sources.eventlog import read_log, spread
 from rivulet.streaming.snapshots import commit_folder
 
 
+def _parsed_once(messages: DataFrame) -> DataFrame:
+    return with_once(messages, r=codec.parse_body(codec.decode_body("body"), READING_SCHEMA))
+
+
 def flat_with_positions(messages: DataFrame) -> DataFrame:
-    """Flattened messages that keep their log position and raw epoch integers."""
-    return flatten_messages(messages, keep=POSITION_COLUMNS, raw=True)
+    """Flattened messages that keep their log position and raw epoch integers.
+
+    They are parsed on all cores.  Copies of one reading stay in log order.
+    """
+    text = codec.decode_body("body")
+    shared = spread(messages, F.coalesce(F.get_json_object(text, "$.id"), text))
+    return flatten_parsed(_parsed_once(shared), keep=POSITION_COLUMNS, raw=True)
 
 
 def dedupe_by_id(flat: DataFrame) -> DataFrame:

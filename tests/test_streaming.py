@@ -401,3 +401,21 @@ def test_quarantine_judges_one_segment_in_many_tasks(spark, scratch, tasks_kept_
     assert bad.count() == good.count() == 125
     assert bad.select(F.input_file_name()).distinct().count() > 1
     assert good.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_readings_of_one_segment_are_parsed_in_many_tasks_and_keep_their_first_copy(spark, scratch, tasks_kept_apart):
+    from rivulet.streaming import stateful
+    from rivulet.streaming.sinks import start_batch_sink
+
+    log = os.path.join(scratch, "log")
+    # Five copies of each reading that differ in Index, made up for the test.
+    copy = F.format_string('{"id":"m%d","Index":%d}', F.col("offset") % 50, F.col("offset")).cast("binary")
+    write_log(_messages(spark, parts=1).withColumn("body", copy), log, max_messages_per_file=1000, segments=1)
+    readings = stateful.flat_with_positions(stream_log(spark, log))
+    tasks, kept = [], []
+    parsed = readings.select(F.spark_partition_id().alias("task"))
+    running.drain(start_batch_sink(parsed, lambda b, _: tasks.extend(r.task for r in b.collect()), os.path.join(scratch, "cp1")))
+    first = stateful.dedupe_by_id(readings).select("id", "Index")
+    running.drain(start_batch_sink(first, lambda b, _: kept.extend(b.collect()), os.path.join(scratch, "cp2")))
+    assert len(tasks) == 250 and len(set(tasks)) > 1
+    assert sorted(r.Index for r in kept) == list(range(100, 150))
