@@ -13,7 +13,7 @@ from rivulet.functions import codec
 from rivulet.functions.flatten import with_once
 from rivulet.functions.schemas import READING_SCHEMA
 from rivulet.operators import devices
-from rivulet.operators.readings import POSITION_COLUMNS, flatten_messages, flatten_parsed, parse_messages
+from rivulet.operators.readings import POSITION_COLUMNS, flatten_messages, flatten_parsed
 from rivulet.sources.eventlog import read_log, spread
 from rivulet.streaming.snapshots import commit_folder
 
@@ -51,7 +51,7 @@ def first_positions(messages: DataFrame) -> DataFrame:
     The state holds the position and these times only, without a watermark, so a copy
     arriving any later is recognised and dropped.
     """
-    parsed = parse_messages(messages, keep=("enqueued_time", "partition", "offset"))
+    parsed = _parsed_once(spread(messages, "partition", "offset"))
     seen = parsed.select(F.col("r.id").alias("id"), F.struct("enqueued_time", "partition", "offset").alias("at"))
     seen = seen.where(F.col("id").isNotNull()).withColumn("seen", F.current_timestamp())
     return seen.groupBy("id").agg(F.min("at").alias("at"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))

@@ -419,3 +419,13 @@ def test_readings_of_one_segment_are_parsed_in_many_tasks_and_keep_their_first_c
     running.drain(start_batch_sink(first, lambda b, _: kept.extend(b.collect()), os.path.join(scratch, "cp2")))
     assert len(tasks) == 250 and len(set(tasks)) > 1
     assert sorted(r.Index for r in kept) == list(range(100, 150))
+
+
+def test_positions_are_found_in_many_tasks_with_one_parse(spark):
+    from rivulet.streaming import stateful
+
+    positions = stateful.first_positions(_messages(spark, n=40).unionByName(_messages(spark, n=20)))
+    assert {(r.id, r["at"].offset) for r in positions.collect()} == {(f"m{i}", 100 + i) for i in range(40)}
+    plan = positions._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    assert "RepartitionByExpression" in plan.split("from_json")[1]  # parsed after the messages are shared out
