@@ -290,6 +290,22 @@ def test_publishing_reads_no_earlier_message(spark, scratch, monkeypatch):
     assert all(r.n == r.range for r in late.collect())
 
 
+def test_publishing_a_batch_takes_few_jobs(spark, scratch):
+    from rivulet.sources import eventlog
+
+    log = os.path.join(scratch, "log")
+    messages = eventlog.envelope(spark.range(100).selectExpr("cast(id as string) body"), F.col("body"), None, 5).repartition(3)
+    eventlog.publish_batch(messages, 0, log, 1000, "a")
+    spark.sparkContext.setJobGroup("second_batch", "publishing")
+    try:
+        eventlog.publish_batch(messages, 1, log, 1000, "a")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("second_batch")) < 11
+    found = read_log(spark, log).groupBy("partition").agg(F.count("*").alias("n"), F.min("offset").alias("low"), F.max("offset").alias("high"))
+    assert all((r.low, r.high) == (0, r.n - 1) for r in found.collect())
+
+
 def test_progress_outlives_its_listener(spark, scratch):
     log, path = os.path.join(scratch, "log"), os.path.join(scratch, "progress")
     write_log(_messages(spark), log, 100, segments=1)
